@@ -1,0 +1,33 @@
+"""Where jobs write intermediate and output tables.
+
+Jobs write under the shared folder the cluster names in
+``spark.checkpoint.dir``. Only a local session without that setting gets
+a fresh temporary folder of its own.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedsift-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
