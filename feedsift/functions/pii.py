@@ -36,18 +36,28 @@ MARKERS = tuple(marker for marker, _ in PII_DETECTORS)
 _GUARDS = {"{{EMAIL}}": "@"}
 
 
-def _guard(col: Column, marker: str) -> Column:
+def guard(col: Column, marker: str) -> Column:
+    """A cheap test that must hold before a detector can match at all."""
     needle = _GUARDS.get(marker)
     if needle is not None:
         return col.contains(needle)
     return col.rlike("[0-9]")
 
 
+def redact_pass(col: Column, marker: str, pattern: str) -> Column:
+    """One detector pass over a column, skipped for values that cannot match."""
+    return F.when(guard(col, marker), F.regexp_replace(col, pattern, marker)).otherwise(col)
+
+
 def scrub(col: Column, detectors=PII_DETECTORS) -> Column:
-    """Redact one text column; NULL stays NULL and redacting twice changes nothing."""
+    """Redact one text column; NULL stays NULL and redacting twice changes nothing.
+
+    The passes nest with one reference each, so the expression stays
+    linear in the number of detectors.
+    """
     out = col
     for marker, pattern in detectors:
-        out = F.when(_guard(out, marker), F.regexp_replace(out, pattern, marker)).otherwise(out)
+        out = F.regexp_replace(out, pattern, marker)
     return out
 
 

@@ -58,8 +58,7 @@ def is_time_text(col: Column) -> Column:
 
 def clean_comment(col: Column) -> Column:
     """Trim a comment; NULL or empty becomes the text 'none'."""
-    s = strip_ws(col)
-    return F.when(s.isNull() | (s == ""), F.lit("none")).otherwise(s)
+    return F.coalesce(F.nullif(strip_ws(col), F.lit("")), F.lit("none"))
 
 
 def comment_free(cols=COMMENT_COLUMNS) -> Column:
