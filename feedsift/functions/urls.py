@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedsift.functions.values import strip_ws
 
 _SCHEME_HOST = r"^[A-Za-z0-9+.\-]+://[^/?#]*"
-_QUERY_FRAGMENT = r"(?s)[?#].*$"
-_TRAILING_SLASHES = r"/+$"
+_QUERY_FRAGMENT = r"(?s)[?#].*\z"
+_TRAILING_SLASHES = r"/+\z"
 
 
 def page_from_link(link: Column) -> Column:

@@ -13,9 +13,9 @@ from feedsift.schema import COMMENT_COLUMNS
 
 # Leading or trailing white space as Java regular expressions define it
 # (space, tab, LF, vertical tab, form feed, CR).
-_OUTER_WS = r"^\s+|\s+$"
-_ID_PATTERN = r"^([0-9]+)(\.[0-9]+)?$"
-_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_OUTER_WS = r"^\s+|\s+\z"
+_ID_PATTERN = r"^([0-9]+)(\.[0-9]+)?\z"
+_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def strip_ws(col: Column) -> Column:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from feedsift.functions.values import parse_id, usable_code
 from feedsift.schema import CODE_CLASSES
 
-_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+def _epoch():
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 MANUAL, LEGACY = "manual", "legacy"
 
 
 def _micros(col):
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col.cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", _epoch(), col.cast("timestamp_ntz"))
 
 
 def code_events(manual: DataFrame, legacy: DataFrame, classes=CODE_CLASSES) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from feedsift.schema import CLEANED_COLUMNS
 
-_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+def _epoch():
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
 def _us(col):
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col)
+    return F.timestamp_diff("MICROSECOND", _epoch(), col)
 
 
 def with_file_order(cleaned: DataFrame, export_files: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from feedsift.functions.urls import apply_rule, page_from_link, rules_expression
 # ones are applied with an equi-join on candidate prefixes.
 MAX_INLINE_RULES = 1000
 
-_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+def _epoch():
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
 def _rule_rows(rules: DataFrame):
@@ -76,7 +77,7 @@ def reduce_lookup(content_pages: DataFrame) -> DataFrame:
     """
     best = F.min(
         F.struct(
-            F.timestamp_diff("MICROSECOND", F.col("updated_at"), _EPOCH).alias("k0"),
+            F.timestamp_diff("MICROSECOND", F.col("updated_at"), _epoch()).alias("k0"),
             F.col("section").isNull().alias("k1"),
             F.col("section").alias("k2"),
             F.col("org").isNull().alias("k3"),

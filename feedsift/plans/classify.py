@@ -153,3 +153,17 @@ def audit_pii_redaction(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark, 'audit')}/audit"
     store_table(audit(t.survey_export.select(*RAW_COLUMNS), classified), path)
     return load_table(spark, path)
+
+
+def assign_target_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets from two id lists: comment-free ids ('none') and ids hand-coded 'ok'."""
+    from feedsift.plans.cleaning import no_comment_ids
+    from feedsift.plans.training import training_set
+
+    t = SurveyTables(spark, folder)
+    ok_ids = training_set(t).where(F.col("code1") == "ok").select("respondent_id")
+    return triage.assign_target(t.survey_export, no_comment_ids(spark, folder), ok_ids)
+
+
+def target_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return triage.value_counts(assign_target_job(spark, folder), "target")
