@@ -13,14 +13,14 @@ from feedsift.schema import COMMENT_COLUMNS
 
 # Leading or trailing white space as Java regular expressions define it
 # (space, tab, LF, vertical tab, form feed, CR).
-_OUTER_WS = r"^\s+|\s+\z"
+_WS_CHARS = " \t\n\x0b\f\r"
 _ID_PATTERN = r"^([0-9]+)(\.[0-9]+)?\z"
-_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing spaces, tabs, CR and LF."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove leading and trailing spaces, tabs, LF, vertical tabs, form feeds and CR."""
+    return F.btrim(col, F.lit(_WS_CHARS))
 
 
 def parse_id(col: Column) -> Column:
@@ -38,16 +38,17 @@ def parse_export_time(col: Column) -> Column:
     """Read ``dd/MM/yyyy HH:mm:ss`` as a zone-less timestamp.
 
     Every field must have its full width and form a real time; anything
-    else, including empty text, gives NULL.
+    else, including empty text, gives NULL. One regex validates the shape;
+    the fields are then fixed-width substrings.
     """
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, _TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(col, pos, length).cast("int")
 
-    seconds = part(6)
+    seconds = part(18, 2)
     return F.when(
         col.rlike(_TIME_PATTERN) & (seconds < 60),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), seconds),
+        F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), seconds),
     )
 
 

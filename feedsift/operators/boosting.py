@@ -121,7 +121,7 @@ class BoostedStumps(Estimator):
         )
         # Few, large blocks: a round's cost is mostly per-task overhead.
         parts = max(1, math.ceil(n / ROWS_PER_BLOCK))
-        blocks = grouped.rdd.coalesce(parts).mapPartitions(_to_block).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = grouped.rdd.coalesce(parts).mapPartitions(_block_packer()).persist(StorageLevel.MEMORY_AND_DISK)
         cells = int(sum(nbins))
         table = np.zeros(cells)
         log_norm = math.log(n)
@@ -156,15 +156,23 @@ class BoostedStumps(Estimator):
         return BoostedStumpsModel(stumps, self.features)
 
 
-def _to_block(rows):
-    """Pack one partition of grouped rows into NumPy arrays (bins, y, n)."""
-    rows = list(rows)
-    if rows:
-        yield (
-            np.array([r["bins"] for r in rows], dtype=np.int32),
-            np.array([r["y"] for r in rows], dtype=np.int8),
-            np.array([r["n"] for r in rows], dtype=np.float64),
-        )
+def _block_packer():
+    """Function packing one partition of grouped rows into NumPy arrays (bins, y, n).
+
+    Task functions are built as closures so they travel by value and need
+    only NumPy on the workers.
+    """
+
+    def pack(rows):
+        rows = list(rows)
+        if rows:
+            yield (
+                np.array([r["bins"] for r in rows], dtype=np.int32),
+                np.array([r["y"] for r in rows], dtype=np.int8),
+                np.array([r["n"] for r in rows], dtype=np.float64),
+            )
+
+    return pack
 
 
 def _block_histogram(table: np.ndarray, offsets: np.ndarray, log_norm: float, cells: int):

@@ -36,10 +36,23 @@ def conform_export(df: DataFrame) -> DataFrame:
     return df.select(*declared, *extra)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits.
+
+    Exports often arrive as one file with one row group, which Spark reads
+    as a single task; the per-row cleaning is CPU-bound, so a round-robin
+    repartition pays for itself. Inputs with enough splits are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_survey_export(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet export, failing before any row is read if columns are missing."""
     df = spark.read.parquet(path)
-    return conform_export(df)
+    return spread(conform_export(df))
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
