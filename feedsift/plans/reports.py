@@ -218,3 +218,10 @@ def pii_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.try_divide((F.col("rows_before") - F.col("rows_after")).cast("double"), F.col("rows_before")),
                    F.lit(1.0)),
     )
+
+
+def near_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents whose why-you-came answers are near copies (3-gram Jaccard >= 0.8), grouped."""
+    from feedsift.operators.neardup import near_duplicate_groups
+
+    return near_duplicate_groups(latest_responses(SurveyTables(spark, folder)))
