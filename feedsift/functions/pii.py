@@ -9,6 +9,8 @@ result.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,32 +34,39 @@ PII_DETECTORS: tuple[tuple[str, str], ...] = (
 
 MARKERS = tuple(marker for marker, _ in PII_DETECTORS)
 
-# A cheap test that must hold before a pattern can match at all.
-_GUARDS = {"{{EMAIL}}": "@"}
-
-
-def guard(col: Column, marker: str) -> Column:
-    """A cheap test that must hold before a detector can match at all."""
-    needle = _GUARDS.get(marker)
-    if needle is not None:
-        return col.contains(needle)
-    return col.rlike("[0-9]")
-
-
-def redact_pass(col: Column, marker: str, pattern: str) -> Column:
-    """One detector pass over a column, skipped for values that cannot match."""
-    return F.when(guard(col, marker), F.regexp_replace(col, pattern, marker)).otherwise(col)
+# What every match of a built-in detector contains: an '@' for e-mail, a
+# digit for the others. Detectors a caller adds run unguarded.
+_NEEDS = {
+    PII_DETECTORS[0]: "@",
+    PII_DETECTORS[1]: "digit",
+    PII_DETECTORS[2]: "digit",
+    PII_DETECTORS[3]: "digit",
+}
 
 
 def scrub(col: Column, detectors=PII_DETECTORS) -> Column:
     """Redact one text column; NULL stays NULL and redacting twice changes nothing.
 
-    The passes nest with one reference each, so the expression stays
-    linear in the number of detectors.
+    The passes run in order as one nested expression. A cheap test on the
+    original text skips a run of consecutive built-in passes that cannot
+    match: no '@' means no e-mail, no digit means no phone, card or IP
+    number. The test on the original text is valid because no marker holds
+    an '@' or a digit (a test is dropped if some marker does). Each pass
+    reads the one before it once, so for the built-in detectors the
+    expression stays linear even where Catalyst inlines it into a filter.
     """
+    marker_text = "".join(m for m, _ in detectors)
+    tests = {}
+    if "@" not in marker_text:
+        tests["@"] = F.instr(col, "@") > 0
+    if not any(ch.isdigit() for ch in marker_text):
+        tests["digit"] = col.rlike("[0-9]")
     out = col
-    for marker, pattern in detectors:
-        out = F.regexp_replace(out, pattern, marker)
+    for need, run in groupby(detectors, key=lambda d: _NEEDS.get(tuple(d))):
+        passed = out
+        for marker, pattern in run:
+            passed = F.regexp_replace(passed, pattern, marker)
+        out = F.when(tests[need], passed).otherwise(out) if need in tests else passed
     return out
 
 

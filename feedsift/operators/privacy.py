@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsift.functions.pii import MARKERS, PII_DETECTORS, marker_count, redact_pass
+from feedsift.functions.pii import MARKERS, PII_DETECTORS, marker_count, scrub
 from feedsift.functions.values import parse_id
 from feedsift.schema import COMMENT_COLUMNS
 
@@ -20,12 +20,7 @@ def scrub_pii(df: DataFrame, cols=COMMENT_COLUMNS, detectors=PII_DETECTORS) -> D
     """
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     targets = [c for c in cols if c in text]
-    out = df
-    # One projection per detector: each pass reads the previous pass's column,
-    # and a cheap guard skips values that cannot match.
-    for marker, pattern in detectors:
-        out = out.withColumns({c: redact_pass(F.col(c), marker, pattern) for c in targets})
-    return out
+    return df.withColumns({c: scrub(F.col(c), detectors) for c in targets})
 
 
 def any_text_contains(df: DataFrame, needle: str = "{{"):

@@ -34,7 +34,12 @@ def training_set(t: SurveyTables) -> DataFrame:
 def labelled_rows(t: SurveyTables, positives=("ok",)) -> DataFrame:
     """Coded respondents with their latest cleaned row, binary label and hold-out flag."""
     labels = codes.one_vs_all(training_set(t), positives)
-    rows = latest_responses(t).join(labels, "respondent_id")
+    # Keep only coded respondents before the latest-row reduction; Catalyst
+    # pushes this semi join towards the export scan, so training work grows
+    # with the coded set, not with the whole export.
+    cleaned = cleaned_table(t).join(labels.select("respondent_id"), "respondent_id", "left_semi")
+    latest_rows = latest.latest_per_respondent(latest.with_file_order(cleaned, t.export_files))
+    rows = latest_rows.join(labels, "respondent_id")
     return features.train_test_split(rows, TEST_SIZE, SEED)
 
 

@@ -143,3 +143,40 @@ def test_detector_list_order():
 def test_scrub_skips_non_text(spark, col_type):
     df = spark.createDataFrame([(1, 2100000000)], f"i int, comment_number {col_type}")
     assert privacy.scrub_pii(df, cols=("comment_number",)).collect()[0][1] == 2100000000
+
+
+def python_scrub(text, detectors):
+    if text is None:
+        return None
+    for marker, pattern in detectors:
+        text = re.sub(pattern, marker, text, flags=re.ASCII)
+    return text
+
+
+# Made-up extra detectors: a letter code the built-in guards cannot see, and
+# a marker holding a digit, which must switch the digit guard off.
+EXTENDED = [
+    ("{{REF}}", r"REF-[A-Z]{4}"),
+    ("{{IP}}", PII_DETECTORS[3][1]),
+    ("{{EMAIL}}", PII_DETECTORS[0][1]),
+    ("{{N0}}", r"(?<![0-9])[0-9]{5}(?![0-9])"),
+    ("{{CARD}}", PII_DETECTORS[2][1]),
+]
+
+
+def test_scrub_with_extended_detectors(spark):
+    texts = EXAMPLES + ["see REF-ABCD now", "12345 and 1.2.3.4", "REF-ABCDx a@b.example 4111111111111111"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, comment_why_you_came string")
+    got = [r[0] for r in privacy.scrub_pii(df, cols=("comment_why_you_came",), detectors=EXTENDED)
+           .orderBy("i").select("comment_why_you_came").collect()]
+    assert got == [python_scrub(t, EXTENDED) for t in texts]
+
+
+def test_scrub_stays_linear_under_a_pushed_filter(spark):
+    df = spark.createDataFrame([(1, "a@b.example 020 7946 0000")], "i int, comment_why_you_came string")
+    flagged = privacy.redacted_rows(privacy.scrub_pii(df, cols=("comment_why_you_came",)))
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    # Project and pushed filter each hold one copy of the passes, the e-mail
+    # pass twice (inside the digit guard and in its else branch).
+    assert plan.count("regexp_replace") <= 2 * (len(PII_DETECTORS) + 1)
+    assert flagged.count() == 1
