@@ -10,7 +10,7 @@ from feedsift.operators import privacy, triage, urls
 from feedsift.operators.classifier import OkClassifier
 from feedsift.plans.cleaning import cleaned_table
 from feedsift.plans.training import current_model
-from feedsift.plans.workspace import work_dir
+from feedsift.sources.workspace import work_dir
 from feedsift.schema import CLEANED_COLUMNS, COMMENT_COLUMNS, RAW_COLUMNS
 from feedsift.sources.delimited import read_delimited, write_delimited
 from feedsift.sources.store import load_table, store_table

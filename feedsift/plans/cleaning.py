@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.operators import cleaning, triage, urls
-from feedsift.plans.workspace import work_dir
+from feedsift.sources.workspace import work_dir
 from feedsift.schema import CLEANED_COLUMNS, COMMENT_COLUMNS, RAW_COLUMNS
 from feedsift.sources.store import load_table, store_table
 from feedsift.sources.tables import SurveyTables

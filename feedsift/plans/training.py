@@ -11,7 +11,7 @@ from feedsift.operators import codes, features, latest, metrics
 from feedsift.operators.boosting import BoostedStumps, quantile_edges
 from feedsift.operators.classifier import OkClassifier
 from feedsift.plans.cleaning import cleaned_table
-from feedsift.plans.workspace import checkpoint_root, work_dir
+from feedsift.sources.workspace import checkpoint_root, work_dir
 from feedsift.schema import CLEANED_COLUMNS, FEATURE_COLUMNS
 from feedsift.sources.store import load_table, store_table
 from feedsift.sources.tables import SurveyTables

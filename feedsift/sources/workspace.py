@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+class Stages:
+    """Intermediate tables of one run of ``job``, in a fresh folder under the checkpoint root.
+
+    A stored table cuts the lineage of a long job: when an executor is
+    lost, only the work since the last stored table is done again.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = work_dir(spark, job)
+        self._made = 0
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return the table that reads it back."""
+        self._made += 1
+        path = f"{self.folder}/{self._made:03d}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
