@@ -101,10 +101,10 @@ def arrange(planned: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken, position): each document's part in the mix.
 
-    Sorted by the position of its first use; documents that the mix does
+    Sorted by the position of its first use, then doc_id; documents that the mix does
     not take come last, with a NULL position.
     """
     planned = plan_mix(docs.select("doc_id", "text", "source"))
     first = F.array_min(F.transform("uses", lambda use: use["position"]))
     return planned.select("doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
-        F.col("position").asc_nulls_last())
+        F.col("position").asc_nulls_last(), "doc_id")
