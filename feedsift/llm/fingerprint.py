@@ -20,8 +20,9 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 EXACT, SKETCH, RUN = 8, 128, 12
 _BYTES = EXACT * 8 + SKETCH * 2
@@ -80,11 +81,28 @@ def fingerprint(text: pd.Series) -> pd.Series:
     return pd.Series([encode(*paragraph_sum(t)) for t in text], dtype=object)
 
 
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+def likeness(one: pd.Series, other: pd.Series) -> np.ndarray:
     """0 to 1: 1 for equal fingerprints, else the estimated cosine of what the texts share."""
     (exact_a, a), (exact_b, b) = decode(one), decode(other)
     a, b = a.astype(np.float64), b.astype(np.float64)
     norms = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     cosine = np.divide((a * b).sum(axis=1), norms, out=np.zeros(len(a)), where=norms > 0).clip(0, 1)
-    return pd.Series(np.where((exact_a == exact_b).all(axis=1) & (a == b).all(axis=1), 1.0, cosine))
+    return np.where((exact_a == exact_b).all(axis=1) & (a == b).all(axis=1), 1.0, cosine)
+
+
+def compare_texts(df: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``df`` plus fingerprint, and for each other text column X, X_fingerprint and near_X.
+
+    near_X is the likeness of the two fingerprints. Input columns named
+    like the added ones are replaced.
+    """
+    added = ["fingerprint", *[f"{o}_fingerprint" for o in others], *[f"near_{o}" for o in others]]
+    kinds = [StringType()] * (1 + len(others)) + [DoubleType()] * len(others)
+
+    def compare(*texts: pd.Series) -> pd.DataFrame:
+        prints = [pd.Series([encode(*paragraph_sum(t)) for t in column], dtype=object) for column in texts]
+        return pd.DataFrame(dict(zip(added, [*prints, *[likeness(prints[0], p) for p in prints[1:]]])))
+
+    schema = StructType([StructField(name, kind) for name, kind in zip(added, kinds)])
+    compared = df.withColumn("_compared", F.pandas_udf(compare, schema)(text, *others))
+    return compared.select(*[c for c in df.columns if c not in added], "_compared.*")
