@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.llm import decontaminate, language, mixing, sharding, warc
+from feedsift.llm import decontaminate, language, mixing, neardup, sharding, urls, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -34,3 +34,13 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language.predict_languages(_read(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group stays."""
+    return neardup.group_near_duplicates(_read(spark, folder, "documents"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to allow and which to block, by their address."""
+    return urls.filter_urls(_read(spark, folder, "pages"))
