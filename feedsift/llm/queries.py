@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.llm import decontaminate, language, mixing, neardup, sharding, urls, warc
+from feedsift.llm import decontaminate, language, mixing, neardup, pii, sharding, urls, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -44,3 +44,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which web pages to allow and which to block, by their address."""
     return urls.filter_urls(_read(spark, folder, "pages"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return pii.find_personal_data(_read(spark, folder, "documents"))
