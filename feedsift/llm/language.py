@@ -167,7 +167,8 @@ def identify(docs: DataFrame, samples: dict[str, bytes], text: str = "text") ->
 
     if not names:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    guess = F.pandas_udf(predict, PREDICTION)
+    # A filter on the prediction would else run the parser a second time.
+    guess = F.pandas_udf(predict, PREDICTION).asNondeterministic()
     written = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.withColumn("_guess", guess(written)).select(*kept, "_guess.lang_pred", "_guess.score")

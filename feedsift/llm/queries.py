@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.llm import decontaminate, language, mixing, neardup, pii, sharding, urls, warc
+from feedsift.llm import decontaminate, language, mixing, neardup, pii, repeats, sharding, urls, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +49,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
     return pii.find_personal_data(_read(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages that occur elsewhere too."""
+    return repeats.remove_repeats(_read(spark, folder, "documents")).drop("kept")

@@ -30,6 +30,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def running_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, inverse): bytes i to j hash to ``(sums[j] - sums[i]) * inverse[i]``, wherever they stand."""
+    power, inverse = _powers_to(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[raw] * power[:len(raw)], out=sums[1:])
+    return sums, inverse
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word of ``text``: a polynomial in its bytes, lower-cased in ASCII.
 
@@ -40,9 +48,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
     edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers_to(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[raw] * power[:len(raw)], out=sums[1:])
+    sums, inverse = running_sums(raw)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
