@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedsift.sources.workspace import Stages
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 ITEMS_PER_BLOCK = 5_000
 
 #: Words are runs of digits, letters and anything beyond ASCII; A-Z count as a-z.

@@ -13,7 +13,6 @@ language with the least wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,7 @@ SAMPLE_CHARACTERS = 2_000
 #: Texts are parsed side by side in pieces of this many letters; a phrase
 #: never crosses a border, which adds at most one phrase per piece.
 PIECE = 256
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 UNKNOWN = "und"
 PREDICTION = "lang_pred string, score double"
@@ -76,9 +75,8 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
-@lru_cache(maxsize=64)
-def parsing_table(sample: bytes) -> tuple[np.ndarray, np.ndarray, int]:
-    """(table, code of each byte, number of codes) for parsing against ``sample``.
+def parsing_table(sample: bytes) -> tuple[np.ndarray, np.ndarray, float]:
+    """(table, code of each byte, bits per phrase) for parsing against ``sample``.
 
     Entry [state * codes + code] holds twice the next state's row, plus 1
     where a phrase ends: no longer match exists, so the next phrase starts
@@ -99,12 +97,11 @@ def parsing_table(sample: bytes) -> tuple[np.ndarray, np.ndarray, int]:
         for byte, target in out.items():
             table[state, code[byte]] = target * codes * 2
     table[:, -1] = np.arange(len(moves)) * codes * 2
-    return table.ravel(), code, codes
+    return table.ravel(), code, float(np.log2(len(sample) + 1))
 
 
-def count_phrases(pieces: np.ndarray, sample: bytes) -> np.ndarray:
+def count_phrases(pieces: np.ndarray, table: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Phrases that each column of ``pieces`` (bytes, 256 behind the end) needs."""
-    table, code, _ = parsing_table(sample)
     state = np.zeros(pieces.shape[1], dtype=np.int32)
     ended = np.zeros(pieces.shape[1], dtype=np.int32)
     for row in pieces:
@@ -114,8 +111,8 @@ def count_phrases(pieces: np.ndarray, sample: bytes) -> np.ndarray:
     return ended + (pieces[0] < 256)
 
 
-def rate(texts: list[str], samples: list[bytes]) -> np.ndarray:
-    """Estimated cross entropy in bits per letter, [text, sample]; NaN for texts without letters."""
+def rate(texts: list[str], tables: list[tuple]) -> np.ndarray:
+    """Estimated cross entropy in bits per letter, [text, table]; NaN for texts without letters."""
     coded = [letters(t) for t in texts]
     sizes = np.array([len(c) for c in coded], dtype=np.int64)
     parts = -(-sizes // PIECE)
@@ -123,13 +120,13 @@ def rate(texts: list[str], samples: list[bytes]) -> np.ndarray:
     firsts = np.concatenate(([0], np.cumsum(parts)))
     for first, c in zip(firsts, coded):
         flat.reshape(-1)[first * PIECE:first * PIECE + len(c)] = c
-    bits = np.full((len(texts), len(samples)), np.nan)
+    bits = np.full((len(texts), len(tables)), np.nan)
     full = np.flatnonzero(sizes)
     if len(full):
         pieces = np.ascontiguousarray(flat.T)
-        for k, sample in enumerate(samples):
-            phrases = np.add.reduceat(count_phrases(pieces, sample), firsts[full])
-            bits[full, k] = phrases * np.log2(len(sample) + 1) / sizes[full]
+        for k, (table, code, weight) in enumerate(tables):
+            phrases = np.add.reduceat(count_phrases(pieces, table, code), firsts[full])
+            bits[full, k] = phrases * weight / sizes[full]
     return bits
 
 
@@ -162,8 +159,9 @@ def identify(docs: DataFrame, samples: dict[str, bytes], text: str = "text") ->
     names, references = list(samples), list(samples.values())
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tables = [parsing_table(sample) for sample in references]  # freed with the task, as workers live on
         for batch in batches:
-            yield pd.concat([_predict(part, names, references) for part in _slices(batch)] or [_predict([], names, references)])
+            yield pd.concat([_predict(part, names, tables) for part in _slices(batch)] or [_predict([], names, tables)])
 
     if not names:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
@@ -186,9 +184,9 @@ def _slices(batch: pd.Series) -> Iterator[list[str | None]]:
         yield part
 
 
-def _predict(texts: list[str | None], names: list[str], references: list[bytes]) -> pd.DataFrame:
+def _predict(texts: list[str | None], names: list[str], tables: list[tuple]) -> pd.DataFrame:
     written = [k for k, t in enumerate(texts) if t is not None]
-    bits = rate([texts[k] for k in written], references)
+    bits = rate([texts[k] for k in written], tables)
     lang, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
     if written:
         best = np.nan_to_num(bits, nan=np.inf).argmin(axis=1)

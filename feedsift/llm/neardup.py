@@ -46,7 +46,7 @@ LINK = "a binary, b binary"
 
 _ORDERS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLD = np.random.Generator(np.random.PCG64(13)).integers(0, 2**62, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE = 1 << 16
+_SLICE = 1 << 13
 
 
 def min_max_bands(shingles: np.ndarray) -> np.ndarray:
