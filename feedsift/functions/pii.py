@@ -20,9 +20,10 @@ _WORD = "A-Za-z0-9_"
 # survey's published patterns with \d written as [0-9] and \b written as an
 # explicit ASCII look-around; card numbers are 16 digits with no digit on
 # either side; IPv4 addresses are four dot-joined groups of 1-3 digits with
-# no digit or dot on either side.
+# no digit or dot on either side. Repeated groups are possessive: they would
+# else recurse once per repeat and overflow the stack on very long text.
 PII_DETECTORS: tuple[tuple[str, str], ...] = (
-    ("{{EMAIL}}", r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    ("{{EMAIL}}", r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     (
         "{{PHONE}}",
         r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![" + _WORD + r"])"

@@ -58,8 +58,8 @@ def is_time_text(col: Column) -> Column:
 
 
 def clean_comment(col: Column) -> Column:
-    """Trim a comment; NULL or empty becomes the text 'none'."""
-    return F.coalesce(F.nullif(strip_ws(col), F.lit("")), F.lit("none"))
+    """Trim spaces, tabs, CR and LF off a comment; NULL or empty becomes the text 'none'."""
+    return F.coalesce(F.nullif(F.btrim(col, F.lit(" \t\r\n")), F.lit("")), F.lit("none"))
 
 
 def comment_free(cols=COMMENT_COLUMNS) -> Column:

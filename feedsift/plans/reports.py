@@ -187,7 +187,7 @@ def classified_summary_by_org(spark: SparkSession, folder: str) -> DataFrame:
 # Looser patterns that find text a redaction pass may have missed.
 RECALL_PROBES = (
     ("email_like", r"[^\s@]+@[^\s@]+\.[A-Za-z]{2,}"),
-    ("digit_run", r"[0-9](?:[ ().+-]?[0-9]){8,}"),
+    ("digit_run", r"[0-9](?:[ ().+-]?[0-9]){8,}+"),
     ("dotted_quad", r"[0-9]{1,3}(?:\s*\.\s*[0-9]{1,3}){3}"),
 )
 
