@@ -59,14 +59,18 @@ def merge_latest(current: DataFrame, incoming: DataFrame, export_files: DataFram
 def repeated_respondents(cleaned: DataFrame) -> DataFrame:
     """Respondents with two or more rows: lines, distinct files and distinct versions.
 
-    Versions compare all columns except file_id, NULL equal to NULL. Both
-    distinct counts are planned by Spark as partial aggregations on
-    (respondent, value), so no respondent's rows are gathered in one place.
+    Versions compare all columns except file_id, NULL equal to NULL. Ids on
+    two or more lines are found first, so the distinct counts, which Spark
+    plans as partial aggregations on (respondent, value), see only their rows
+    and a hash in place of each version.
     """
     others = [c for c in CLEANED_COLUMNS if c not in ("respondent_id", "file_id")]
-    out = cleaned.groupBy("respondent_id").agg(
+    repeated = cleaned.groupBy("respondent_id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= 2)
+    version = F.sha2(F.to_json(F.struct(*others)), 256)
+    rows = cleaned.select("respondent_id", "file_id", version.alias("version")).join(
+        repeated.select("respondent_id"), "respondent_id", "left_semi")
+    return rows.groupBy("respondent_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("file_id").alias("files"),
-        F.count_distinct(F.struct(*others)).alias("versions"),
+        F.count_distinct("version").alias("versions"),
     )
-    return out.where(F.col("lines") >= 2)

@@ -41,6 +41,16 @@ def rule_target(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _join_known_ids(lines: DataFrame, table: DataFrame, left: str, right: str) -> DataFrame:
+    """Left join of ``lines`` on an id; lines without one match nothing and bypass the join.
+
+    In the join they would all meet in the task of the NULL key.
+    """
+    known = lines.where(F.col(left).isNotNull())
+    joined = known.join(table, known[left] == table[right], "left")
+    return joined.unionByName(lines.where(F.col(left).isNull()), allowMissingColumns=True)
+
+
 def assign_target(raw: DataFrame, none_ids: DataFrame, ok_ids: DataFrame, key: str = "UserID") -> DataFrame:
     """Mark raw lines 'none' or 'ok' from two id lists, 'none' winning, '' otherwise.
 
@@ -50,14 +60,15 @@ def assign_target(raw: DataFrame, none_ids: DataFrame, ok_ids: DataFrame, key: s
     tagged = none_ids.select("respondent_id", F.lit(2).alias("_p")).unionByName(
         ok_ids.select("respondent_id", F.lit(1).alias("_p"))
     )
-    best = tagged.groupBy("respondent_id").agg(F.max("_p").alias("_p"))
+    best = tagged.groupBy(F.col("respondent_id").alias("_id")).agg(F.max("_p").alias("_p"))
     lines = raw.select(key, "file_id", parse_id(F.col(key)).alias("respondent_id"))
     target = (
         F.when(F.col("_p") == 2, F.lit(TARGET_NONE))
         .when(F.col("_p") == 1, F.lit(TARGET_OK))
         .otherwise(F.lit(TARGET_OPEN))
     )
-    return lines.join(best, "respondent_id", "left").select(key, "file_id", "respondent_id", target.alias("target"))
+    joined = _join_known_ids(lines, best, "respondent_id", "_id")
+    return joined.select(key, "file_id", "respondent_id", target.alias("target"))
 
 
 def merge_with_indicator(raw: DataFrame, urls: DataFrame, key: str = "UserID") -> DataFrame:
@@ -67,7 +78,7 @@ def merge_with_indicator(raw: DataFrame, urls: DataFrame, key: str = "UserID") -
     """
     left = raw.select(key, "file_id", parse_id(F.col(key)).alias("_left_id"))
     right = urls.select(*URL_COLUMNS).withColumn("_matched", F.lit(True))
-    joined = left.join(right, left["_left_id"] == right["respondent_id"], "left")
+    joined = _join_known_ids(left, right, "_left_id", "respondent_id")
     status = F.when(F.col("_matched"), F.lit("both")).otherwise(F.lit("left_only"))
     return joined.select(key, "file_id", *URL_COLUMNS, status.alias("merge_status"))
 

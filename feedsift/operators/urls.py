@@ -125,5 +125,5 @@ def format_url_lookups(df: DataFrame, run_time: str, columns=("page", "section",
     ``run_time`` is 'yyyy-MM-dd HH:mm:ss' text fixed by the caller for the
     whole run.
     """
-    stamp = F.date_format(F.to_timestamp(F.lit(run_time), "yyyy-MM-dd HH:mm:ss"), "yyyy-MM-dd HH:mm:ss")
+    stamp = F.to_timestamp_ntz(F.lit(run_time), F.lit("yyyy-MM-dd HH:mm:ss")).cast("string")
     return df.select(*[null_text_to_null(c) for c in columns], stamp.alias("lookup_date"))

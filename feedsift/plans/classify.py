@@ -12,7 +12,7 @@ from feedsift.plans.cleaning import cleaned_table
 from feedsift.plans.training import current_model
 from feedsift.sources.workspace import work_dir
 from feedsift.schema import CLEANED_COLUMNS, COMMENT_COLUMNS, RAW_COLUMNS
-from feedsift.sources.delimited import read_delimited, write_delimited
+from feedsift.sources.delimited import read_delimited, write_delimited, write_quoted
 from feedsift.sources.store import load_table, store_table
 from feedsift.sources.tables import SurveyTables
 
@@ -61,7 +61,7 @@ def run_classify(t: SurveyTables, model: OkClassifier, out_dir: str, run_time: s
     store_table(classify(cleaned, model), f"{out_dir}/classified.parquet")
     stored = load_table(t.spark, f"{out_dir}/classified.parquet")
     write_delimited(stored, f"{out_dir}/classified")
-    write_delimited(export_url_lookups(stored, run_time), f"{out_dir}/urls", quote_all=True)
+    write_quoted(export_url_lookups(stored, run_time), f"{out_dir}/urls")
     return stored
 
 
@@ -105,15 +105,14 @@ def auto_coded_ids(spark: SparkSession, folder: str) -> DataFrame:
     return triage.auto_coded_ids(no_comment_ids(spark, folder), predicted_ok_ids(spark, folder))
 
 
-def export_url_lookups_job(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
-    return export_url_lookups(cleaned_table(SurveyTables(spark, folder)), run_time)
+def run_url_export(t: SurveyTables, path: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Write the URL lookups of a run to ``path`` with every value quoted; returns them as read back."""
+    write_quoted(export_url_lookups(cleaned_table(t), run_time), path)
+    return read_delimited(t.spark, path, URL_EXPORT_COLUMNS, keep_empty=True)
 
 
-def write_url_csv(spark: SparkSession, folder: str, run_time: str = RUN_TIME) -> DataFrame:
-    """Write the URL export with every field quoted and read it back."""
-    path = f"{work_dir(spark, 'urls')}/urls"
-    write_delimited(export_url_lookups_job(spark, folder, run_time), path, quote_all=True)
-    return read_delimited(spark, path, URL_EXPORT_COLUMNS)
+def export_url_lookups_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_url_export(SurveyTables(spark, folder), f"{work_dir(spark, 'urls')}/urls")
 
 
 def scrub_pii(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +144,24 @@ def audit(raw: DataFrame, classified: DataFrame, key: str = "respondent_id") ->
     return privacy.pair_comments(raw, flagged.select(key, *[c for c in flagged.columns if "comment" in c]), key=key)
 
 
-def audit_pii_redaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit table, written only under this run's folder; rows hold original personal data."""
+def run_audit(raw: DataFrame, classified: DataFrame, path: str) -> DataFrame:
+    """Write the audit of a raw export and its classified table to ``path``; returns it as read back.
+
+    The rows hold the original personal data, so they go nowhere else.
+    """
+    store_table(audit(raw.select(*RAW_COLUMNS), classified), path)
+    return load_table(raw.sparkSession, path)
+
+
+def audit_pii_redaction(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The audit of a folder's export, written to ``path`` (by default a fresh run folder).
+
+    The audit looks for markers that redaction left in comments. No target
+    holds one, so rows are redacted without being scored by the model.
+    """
     t = SurveyTables(spark, folder)
-    model, _ = current_model(spark, folder)
-    classified = classify(cleaned_table(t), model)
-    path = f"{work_dir(spark, 'audit')}/audit"
-    store_table(audit(t.survey_export.select(*RAW_COLUMNS), classified), path)
-    return load_table(spark, path)
+    redacted = privacy.scrub_pii(triage.rule_target(cleaned_table(t)))
+    return run_audit(t.survey_export, redacted, path or f"{work_dir(spark, 'audit')}/audit")
 
 
 def assign_target_job(spark: SparkSession, folder: str) -> DataFrame:

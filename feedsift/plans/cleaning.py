@@ -60,9 +60,11 @@ def clean_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines, written with all their raw columns; returns id, file and reason."""
     t = SurveyTables(spark, folder)
-    q = cleaning.quarantine_invalid_lines(t.survey_export, t.export_files)
-    return q.select("UserID", "file_id", "reason")
+    path = f"{work_dir(spark, 'quarantine')}/quarantine"
+    store_table(cleaning.quarantine_invalid_lines(t.survey_export, t.export_files), path)
+    return load_table(spark, path).select("UserID", "file_id", "reason")
 
 
 def clean_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,12 +120,10 @@ def merge_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_cleaned_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the cleaned table (twice, to show a rerun replaces it) and read it back."""
+    """Save the cleaned table and read it back."""
     t = SurveyTables(spark, folder)
     path = f"{work_dir(spark, 'store')}/cleaned"
-    df = cleaned_table(t)
-    store_table(df, path)
-    store_table(df, path)
+    store_table(cleaned_table(t), path)
     return load_table(spark, path)
 
 

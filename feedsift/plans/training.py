@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,11 @@ from feedsift.operators import codes, features, latest, metrics
 from feedsift.operators.boosting import BoostedStumps, quantile_edges
 from feedsift.operators.classifier import OkClassifier
 from feedsift.plans.cleaning import cleaned_table
-from feedsift.sources.workspace import checkpoint_root, work_dir
-from feedsift.schema import CLEANED_COLUMNS, FEATURE_COLUMNS
+from feedsift.schema import FEATURE_COLUMNS
+from feedsift.sources.models import ModelStore, fingerprint
 from feedsift.sources.store import load_table, store_table
 from feedsift.sources.tables import SurveyTables
+from feedsift.sources.workspace import work_dir
 
 ROUNDS = 500
 LEARNING_RATE = 0.1
@@ -43,48 +42,57 @@ def labelled_rows(t: SurveyTables, positives=("ok",)) -> DataFrame:
     return features.train_test_split(rows, TEST_SIZE, SEED)
 
 
-def model_path(spark: SparkSession, folder: str) -> str:
-    """Where the current model for a data folder is kept, under the checkpoint root."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/models/{digest}"
+def model_inputs(t: SurveyTables) -> str:
+    """Fingerprint of the tables a model is trained on."""
+    tables = ("export_files", "content_pages", "url_rules", "manual_codes", "legacy_codes")
+    return fingerprint(t.spark, [t.export_path, *[t.path(name) for name in tables]])
 
 
-def fit_and_save(t: SurveyTables, path: str, rows: DataFrame | None = None) -> tuple[OkClassifier, DataFrame]:
-    """Fit on the training rows, save model and hold-out evaluation under ``path``."""
-    rows = labelled_rows(t) if rows is None else rows
-    rows = rows.persist()
+def fit_and_save(rows: DataFrame, path: str) -> OkClassifier:
+    """Fit on the training rows of ``rows``, save model and hold-out evaluation under ``path``.
+
+    The labelled rows are read several times, so the caller keeps them persisted.
+    """
+    spark = rows.sparkSession
+    model = OkClassifier.fit(rows.where(~F.col("is_test")), ROUNDS, LEARNING_RATE)
+    model.save(spark, f"{path}/model")
+    scored = model.score(rows.where(F.col("is_test")), keep=("respondent_id", "label"))
+    store_table(scored.select("respondent_id", "label", "prediction"), f"{path}/holdout")
+    store_table(metrics.confusion_matrix(load_table(spark, f"{path}/holdout")), f"{path}/confusion_matrix")
+    store_table(metrics.classification_report(load_table(spark, f"{path}/confusion_matrix")),
+                f"{path}/classification_report")
+    return model
+
+
+def fit_current(t: SurveyTables) -> str:
+    """Fit a model on the tables as they are and make it the current one; returns its folder."""
+    store, inputs = ModelStore(t.spark, t.folder), model_inputs(t)
+    path, rows = store.new_path(), labelled_rows(t).persist()
     try:
-        model = OkClassifier.fit(rows.where(~F.col("is_test")), ROUNDS, LEARNING_RATE)
-        model.save(t.spark, f"{path}/model")
-        held = rows.where(F.col("is_test"))
-        scored = model.score(held, keep=("respondent_id", "label")).select("respondent_id", "label", "prediction")
-        store_table(scored, f"{path}/holdout")
-        matrix = metrics.confusion_matrix(load_table(t.spark, f"{path}/holdout"))
-        store_table(matrix, f"{path}/confusion_matrix")
-        store_table(metrics.classification_report(load_table(t.spark, f"{path}/confusion_matrix")),
-                    f"{path}/classification_report")
-        t.spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{path}/_complete")
+        fit_and_save(rows, path)
     finally:
         rows.unpersist()
-    return model, load_table(t.spark, f"{path}/holdout")
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/_complete").schema
-        return True
-    except Exception:
-        return False
+    store.choose(path, inputs)
+    return path
 
 
 def current_model(spark: SparkSession, folder: str) -> tuple[OkClassifier, str]:
-    """The saved model for ``folder``, training and saving one first if none exists."""
-    path = model_path(spark, folder)
-    if not _complete(spark, path):
-        fit_and_save(SurveyTables(spark, folder), path)
+    """The saved model for the tables of ``folder`` as they are now, trained first if there is none."""
+    t = SurveyTables(spark, folder)
+    path = ModelStore(spark, folder).current(model_inputs(t)) or fit_current(t)
     return OkClassifier.load(spark, f"{path}/model"), path
 
 
+def roll_back_model(spark: SparkSession, folder: str) -> str:
+    """Make the model before the current one current again; returns its folder."""
+    store = ModelStore(spark, folder)
+    path = store.previous()
+    if path is None:
+        raise LookupError(f"no earlier model is saved for {folder}")
+    store.choose(path, model_inputs(SurveyTables(spark, folder)))
+    return path
+
+
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The authoritative training set, written as a table and read back."""
     path = f"{work_dir(spark, 'training-set')}/training_set"
@@ -116,18 +124,25 @@ def class_balance_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return codes.class_balance_by_source(t.manual_codes, t.legacy_codes)
 
 
+def encoded_rows(t: SurveyTables, keep=("respondent_id",)) -> DataFrame:
+    """Features of every coded respondent's latest row, stored; categories learned from training rows."""
+    rows = labelled_rows(t).persist()
+    path = f"{work_dir(t.spark, 'features')}/features"
+    try:
+        index = features.fit_category_index(rows.where(~F.col("is_test")))
+        store_table(features.encode_features(rows, index, keep=keep), path)
+    finally:
+        rows.unpersist()
+    return load_table(t.spark, path)
+
+
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Features of every coded respondent's latest row; categories learned from training rows."""
-    rows = labelled_rows(SurveyTables(spark, folder))
-    index = features.fit_category_index(rows.where(~F.col("is_test")))
-    return features.encode_features(rows, index)
+    return encoded_rows(SurveyTables(spark, folder))
 
 
 def train_ok_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the training rows, save the model with its encoding, return hold-out predictions."""
-    path = model_path(spark, folder)
-    _, holdout = fit_and_save(SurveyTables(spark, folder), path)
-    return holdout
+    return load_table(spark, f"{fit_current(SurveyTables(spark, folder))}/holdout")
 
 
 def fit_adaboost(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,16 +173,10 @@ def stump_feature_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """k/32 quantile estimates of each feature over the training rows."""
-    train = encode_features(spark, folder).join(
-        labelled_rows(SurveyTables(spark, folder)).where(~F.col("is_test")).select("respondent_id"), "respondent_id"
-    )
+    train = encoded_rows(SurveyTables(spark, folder), keep=("respondent_id", "is_test")).where(~F.col("is_test"))
     return quantile_edges(train, FEATURE_COLUMNS, 32)
 
 
-def _fit_rows(t: SurveyTables, train: DataFrame, rounds: int, lr: float) -> OkClassifier:
-    return OkClassifier.fit(train, rounds, lr)
-
-
 def cross_validate_boosting(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validation over the non-hold-out coded rows."""
     t = SurveyTables(spark, folder)
@@ -233,33 +242,27 @@ def tune_boosting_rounds(spark: SparkSession, folder: str, rounds_grid=(50, 100,
         F.coalesce(F.col("chosen"), F.lit(False)).alias("chosen"))
 
 
+def _holdout_accuracy(model: OkClassifier, held: DataFrame) -> tuple[int, float]:
+    right = (F.col("label") == F.col("prediction")).cast("double")
+    scored = model.score(held, keep=("label",)).agg(F.count(F.lit(1)), F.coalesce(F.avg(right), F.lit(0.0)))
+    rows, accuracy = scored.first()
+    return rows, accuracy
+
+
 def retrain_on_new_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit on the current codes; keep the new model unless the previous one scores better."""
-    t = SurveyTables(spark, folder)
-    base = model_path(spark, folder)
-    rows = labelled_rows(t)
-    held = rows.where(F.col("is_test"))
-    candidates = []
-    if _complete(spark, base):
-        candidates.append(("previous", OkClassifier.load(spark, f"{base}/model")))
-    new_path = work_dir(spark, "retrain")
-    new_model, _ = fit_and_save(t, new_path, rows)
-    candidates.append(("new", new_model))
-    scores = []
-    for name, m in candidates:
-        s = m.score(held, keep=("label",))
-        r = s.agg(F.count(F.lit(1)).alias("holdout_rows"),
-                  F.coalesce(F.avg((F.col("label") == F.col("prediction")).cast("double")), F.lit(0.0)).alias("acc")).first()
-        scores.append((name, r["holdout_rows"], float(r["acc"])))
-    prev = next((s for s in scores if s[0] == "previous"), None)
-    new = next(s for s in scores if s[0] == "new")
-    keep_new = prev is None or not (prev[2] > new[2])
-    if keep_new:
-        if prev is not None:
-            candidates[0][1].save(spark, f"{base}-rollback/model")
-        fit_path = base
-        new_model.save(spark, f"{fit_path}/model")
-        for part in ("holdout", "confusion_matrix", "classification_report", "_complete"):
-            store_table(load_table(spark, f"{new_path}/{part}"), f"{fit_path}/{part}")
-    rows_out = [(name, int(n), acc, (name == "new") == keep_new) for name, n, acc in scores]
-    return spark.createDataFrame(rows_out, "model string, holdout_rows bigint, accuracy double, kept boolean")
+    """Refit on the current codes; the new model becomes current unless the previous one scores better."""
+    t, store = SurveyTables(spark, folder), ModelStore(spark, folder)
+    inputs, previous, new = model_inputs(t), store.current(), store.new_path()
+    rows = labelled_rows(t).persist()
+    try:
+        candidates = {"new": (new, fit_and_save(rows, new))}
+        if previous is not None:
+            candidates["previous"] = (previous, OkClassifier.load(spark, f"{previous}/model"))
+        held = rows.where(F.col("is_test"))
+        scores = {name: (path, *_holdout_accuracy(model, held)) for name, (path, model) in candidates.items()}
+    finally:
+        rows.unpersist()
+    keep = "previous" if previous is not None and scores["previous"][2] > scores["new"][2] else "new"
+    store.choose(scores[keep][0], inputs)
+    rows = [(name, count, accuracy, name == keep) for name, (_, count, accuracy) in scores.items()]
+    return spark.createDataFrame(rows, "model string, holdout_rows bigint, accuracy double, kept boolean")

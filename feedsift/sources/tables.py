@@ -6,19 +6,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.sources.export import read_survey_export
+from feedsift.sources.export import read_survey_csv, read_survey_export
 
 
 class SurveyTables:
     """Lazily opened input tables of a survey data folder.
 
     Opening a table reads only Parquet footers; rows are read when a job
-    runs, with filters and column pruning pushed into the scan.
+    runs, with filters and column pruning pushed into the scan. An export
+    that still lies where the survey tool wrote it, as headed CSV, is named
+    by ``csv_export`` and takes the place of the ``survey_export`` table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, csv_export: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.csv_export = csv_export
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -26,9 +29,14 @@ class SurveyTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @property
+    def export_path(self) -> str:
+        return self.csv_export or self.path("survey_export")
+
     @cached_property
     def survey_export(self) -> DataFrame:
-        return read_survey_export(self.spark, self.path("survey_export"))
+        read = read_survey_csv if self.csv_export else read_survey_export
+        return read(self.spark, self.export_path)
 
     @cached_property
     def export_files(self) -> DataFrame:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedsift.sources.fs import file_system
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -45,9 +47,14 @@ class Stages:
         self.folder = work_dir(spark, job)
         self._made = 0
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` and return the table that reads it back."""
         self._made += 1
         path = f"{self.folder}/{self._made:03d}-{name}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove the stored tables of this run; frames that read them no longer work."""
+        fs, folder = file_system(self.spark, self.folder)
+        fs.delete(folder, True)

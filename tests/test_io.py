@@ -4,7 +4,7 @@ import glob
 
 import pytest
 
-from feedsift.sources.delimited import read_delimited, write_delimited
+from feedsift.sources.delimited import read_delimited, write_delimited, write_quoted
 from feedsift.sources.export import MissingColumnsError, read_survey_csv
 from feedsift.sources.store import load_table, store_table
 
@@ -29,7 +29,7 @@ def test_delimited_round_trip(spark, scratch):
 
 
 def test_quote_all_quotes_every_field(spark, scratch):
-    write_delimited(tricky_df(spark).where("respondent_id = '1'"), f"{scratch}/q", quote_all=True)
+    write_quoted(tricky_df(spark).where("respondent_id = '1'"), f"{scratch}/q")
     texts = [open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/q/part-*")]
     text = next(t for t in texts if '"1"' in t)
     header, first = text.split("\n", 1)
@@ -37,6 +37,25 @@ def test_quote_all_quotes_every_field(spark, scratch):
     assert first.startswith('"1","He said ""no"", then left","line one\nline two","  padded  "')
 
 
+def test_quoted_text_keeps_null_and_empty_apart(spark, scratch):
+    df = tricky_df(spark).repartition(3)
+    write_quoted(df, f"{scratch}/n")
+    back = read_delimited(spark, f"{scratch}/n", df.columns, keep_empty=True)
+    assert sorted(map(tuple, back.collect())) == sorted(TRICKY)
+
+
+def test_zone_less_times_are_written_as_they_are(spark, scratch):
+    # The clocks in London skip from 01:00 to 02:00 on this day.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-29 01:30:00' AS start_date")
+        write_delimited(df, f"{scratch}/z")
+        assert read_delimited(spark, f"{scratch}/z", df.columns).first()[0] == "2026-03-29 01:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_write_twice_keeps_one_copy(spark, scratch):
     df = tricky_df(spark)
     store_table(df, f"{scratch}/t")
