@@ -45,16 +45,18 @@ class Stages:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = work_dir(spark, job)
-        self._made = 0
+        self._paths: list[str] = []
 
     def store(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` and return the table that reads it back."""
-        self._made += 1
-        path = f"{self.folder}/{self._made:03d}-{name}"
+        path = f"{self.folder}/{len(self._paths) + 1:03d}-{name}"
+        self._paths.append(path)
         df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def discard(self) -> None:
-        """Remove the stored tables of this run; frames that read them no longer work."""
-        fs, folder = file_system(self.spark, self.folder)
-        fs.delete(folder, True)
+    def discard(self, *names: str) -> None:
+        """Remove the stored tables with these names, by default all; frames that read them no longer work."""
+        for path in self._paths:
+            if not names or path.rsplit("/", 1)[1].split("-", 1)[1] in names:
+                fs, table = file_system(self.spark, path)
+                fs.delete(table, True)
