@@ -12,6 +12,9 @@ place too, in the same or in any other document.
 3. Other pieces share only a part with pieces of the same anchor. They are
    put together, without ends that no other piece shares, and their suffix
    array (see ``suffixes``) brings equal windows side by side.
+4. Where very many different pieces share an anchor, as around a common
+   phrase shorter than a window, they would not fit in one task. Their
+   windows are counted by hash instead, which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.shingles import mix, running_sums
 from feedsift.llm.suffixes import suffix_array
+from feedsift.operators.salting import salted_lookup
 from feedsift.sources.workspace import Stages
 
 WINDOW = 200
 GRAM = 64
-PACK = 2_000
+PACK = 2_000  # pieces compared in one task, and with one anchor at most
 
 _PLACE_BITS = 28
 _PIECE = ["first", "last", "middle", "anchor", "content"]
@@ -129,6 +133,24 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["anchor", "content", "at", "bytes"])
 
 
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per window of the cut out pieces, known by its hash."""
+    for batch in _cut_out(batches):
+        for anchor, content, _, raw in batch.itertuples(index=False):
+            sums, inverse = running_sums(np.frombuffer(raw, dtype=np.uint8))
+            count = len(raw) - WINDOW + 1
+            hashes = mix((sums[WINDOW:] - sums[:-WINDOW]) * inverse[:count]).view(np.int64)
+            yield pd.DataFrame({"anchor": anchor, "content": content, "start": np.arange(count, dtype=np.int32),
+                                "window": hashes})
+
+
+def _with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text, wanted): the texts that the given pieces are cut from, with those pieces."""
+    wanted = chosen.groupBy("p.k1", "p.k2").agg(F.collect_list(
+        F.struct("anchor", "content", "p.first", "p.last", "p.middle")).alias("wanted"))
+    return texts.select("k1", "k2", "text").join(wanted, ["k1", "k2"]).select("text", "wanted")
+
+
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -146,12 +168,14 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = PACK) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row of (doc_id, text).
 
     ``kept`` is what is left of the UTF-8 text, and may end inside a
     character. NULL is an empty text. Texts under WINDOW bytes stay whole.
-    Repeated rows are copies of each other, so all of them go.
+    Repeated rows are copies of each other, so all of them go. Anchors with
+    more than ``crowd`` different pieces are compared by window hashes; the
+    result is the same.
     """
     stages = Stages(docs.sparkSession, "repeats")
     raw = F.coalesce("text", F.lit("")).cast("binary")
@@ -161,24 +185,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = stages.store(found.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "copies")
     single = found.select("k1", "k2", F.explode(F.arrays_zip(*_PIECE)).alias("p")).select("k1", "k2", "p.*")
     anchors = single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = stages.store(single.join(anchors, "anchor", "left_semi"), "shared")
+    shared = stages.store(salted_lookup(single, anchors, "anchor", F.col("k1")), "shared")
+    stages.discard("pieces")
     contents = stages.store(shared.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("k1", "k2", "first", "last", "middle")).alias("p")), "contents")
-    mixed = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    partial = contents.join(mixed, "anchor", "left_semi")
-    wanted = partial.groupBy("p.k1", "p.k2").agg(F.collect_list(
-        F.struct("anchor", "content", "p.first", "p.last", "p.middle")).alias("wanted"))
-    sources = texts.select("k1", "k2", "text").join(wanted, ["k1", "k2"]).select("text", "wanted")
-    cut_out = sources.mapInPandas(_cut_out, "anchor bigint, content bigint, at int, bytes binary").dropDuplicates(
-        ["anchor", "content"])
-    packs = partial.count() // PACK + 1
-    partly = cut_out.withColumn("pack", F.pmod(F.xxhash64("anchor"), F.lit(packs))).groupBy("pack").applyInPandas(
-        lambda part: _compare(part), "anchor bigint, content bigint, starts array<int>")
-    partly = stages.store(partly, "partly")
+    kinds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    partial = stages.store(salted_lookup(contents, kinds, "anchor", F.col("content")), "partial")
+    few, many = partial.where(F.col("kinds") <= crowd), partial.where(F.col("kinds") > crowd)
+    cut_out = _with_texts(few, texts).mapInPandas(
+        _cut_out, "anchor bigint, content bigint, at int, bytes binary").dropDuplicates(["anchor", "content"])
+    packs = few.count() // PACK + 1
+    partly = stages.store(
+        cut_out.withColumn("pack", F.pmod(F.xxhash64("anchor"), F.lit(packs))).groupBy("pack").applyInPandas(
+            lambda part: _compare(part), "anchor bigint, content bigint, starts array<int>"), "partly")
+    if not many.isEmpty():
+        windows = stages.store(_with_texts(many, texts).mapInPandas(
+            _windows, "anchor bigint, content bigint, start int, window bigint"), "windows")
+        keyed = windows.select(F.struct("anchor", "window").alias("same"), "anchor", "content", "start")
+        again = keyed.groupBy("same").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("same")
+        partly = partly.union(salted_lookup(keyed, again, "same", F.col("content")).groupBy("anchor", "content").agg(
+            F.collect_set("start").alias("starts")))
 
     rest = shared.join(copies, ["k1", "k2"], "left_anti")
-    whole = rest.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
-        "k1", "k2", F.sequence("first", "last").alias("starts"))
+    piece = F.struct("anchor", "content").alias("piece")
+    whole = salted_lookup(rest.select(piece, "k1", "k2", "first", "last"), contents.where("n > 1").select(piece),
+                          "piece", F.col("k1")).select("k1", "k2", F.sequence("first", "last").alias("starts"))
     parts = rest.join(contents.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_semi").join(
         partly, ["anchor", "content"]).select("k1", "k2", F.transform("starts", lambda s: s + F.col("first")).alias("starts"))
     starts = whole.union(parts).groupBy("k1", "k2").agg(F.flatten(F.collect_list("starts")).alias("starts"))

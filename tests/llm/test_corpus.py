@@ -39,10 +39,11 @@ def test_suffix_array_is_sorted():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_go(docs, texts):
+@pytest.mark.parametrize("crowd", [1, 2_000])
+def test_repeated_bytes_go(docs, texts, crowd):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
-    for row in repeats.remove_repeats(docs).collect():
+    for row in repeats.remove_repeats(docs, crowd).collect():
         text = raw[row["doc_id"]]
         gone = {k for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for k in range(i, i + 200)}
         kept = bytes(b for k, b in enumerate(text) if k not in gone)
