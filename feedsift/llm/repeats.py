@@ -210,8 +210,9 @@ def remove_repeats(docs: DataFrame, crowd: int = PACK) -> DataFrame:
     piece = F.struct("anchor", "content").alias("piece")
     whole = salted_lookup(rest.select(piece, "k1", "k2", "first", "last"), contents.where("n > 1").select(piece),
                           "piece", F.col("k1")).select("k1", "k2", F.sequence("first", "last").alias("starts"))
-    parts = rest.join(contents.where("n = 1").select("anchor", "content"), ["anchor", "content"], "left_semi").join(
-        partly, ["anchor", "content"]).select("k1", "k2", F.transform("starts", lambda s: s + F.col("first")).alias("starts"))
+    # A piece found once is where ``contents`` says.
+    parts = contents.where("n = 1").join(partly, ["anchor", "content"]).select(
+        "p.k1", "p.k2", F.transform("starts", lambda s: s + F.col("p.first")).alias("starts"))
     starts = whole.union(parts).groupBy("k1", "k2").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     marks = starts.withColumn("copied", F.lit(False)).unionByName(copies.withColumns(
         {"copied": F.lit(True), "starts": F.lit(None).cast("array<int>")}))
