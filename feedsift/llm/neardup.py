@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents by min-max hashing.
 
-1. Every document becomes its set of word shingles. Each of PERMUTATIONS
-   random orders of all shingles gives two values, the least and the
-   greatest shingle of the set, so a hash evaluation serves twice (Ji et
-   al., "Min-Max Hash for Jaccard Similarity", ICDM 2013). Either value
-   agrees between two sets with a probability equal to their similarity.
-2. Values are banded. Sets that agree in a whole band fall into one bucket;
-   at the least similarity that counts, all bands miss with a probability
-   of 4 in 10 million. Documents connected by buckets form a cluster.
+1. Every document becomes its set of word shingles. Each of several random
+   orders of all shingles gives two values, the least and the greatest
+   shingle of the set, so a hash evaluation serves twice (Ji et al.,
+   "Min-Max Hash for Jaccard Similarity", ICDM 2013). Either value agrees
+   between two sets with a probability equal to their similarity.
+2. Values are banded. Sets that agree in a whole band fall into one bucket.
+   There are so many bands that at the least similarity that counts, all of
+   them miss with a probability of at most MISSED, 4 in 10 million.
+   Documents connected by buckets form a cluster.
 3. Inside each cluster, links are confirmed on the full sets. Blocks of
    bounded size are compared as matrices and return only a spanning forest
    of their links, never all pairs. In a cluster that needs more than one
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -34,9 +36,11 @@ from feedsift.operators.components import connected_components
 from feedsift.operators.salting import salted_lookup
 from feedsift.sources.workspace import Stages
 
-PERMUTATIONS = 40
 BAND_VALUES = 4
+MISSED = 4e-7
 SIMILAR_PERCENT = 85
+#: From this similarity on, a document adds too little to a training corpus to stay beside its near copy.
+CORPUS_PERCENT = 80
 BLOCK = 512
 PIVOTS = 8
 
@@ -44,17 +48,29 @@ SIGNATURE = "n_shingles bigint, node binary, bands array<bigint>"
 SETS = "node binary, cluster binary, shingles binary"
 LINK = "a binary, b binary"
 
-_ORDERS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLD = np.random.Generator(np.random.PCG64(13)).integers(0, 2**62, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 1 << 13
 
 
-def min_max_bands(shingles: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """The least even number of bands that miss a pair of this similarity no more often than MISSED."""
+    agree = min(percent / 100, 0.99) ** BAND_VALUES
+    return 2 * math.ceil(math.log(MISSED) / math.log1p(-agree) / 2)
+
+
+@lru_cache
+def _orders(bands: int) -> np.ndarray:
+    drawn = np.random.Generator(np.random.PCG64(11)).integers(0, 2**62, bands * BAND_VALUES // 2, dtype=np.uint64)
+    return drawn * np.uint64(2) + np.uint64(1)
+
+
+def min_max_bands(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key per band: half of the bands hold minima, half maxima."""
-    low = np.full(PERMUTATIONS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    high = np.zeros(PERMUTATIONS, dtype=np.uint64)
+    orders = _orders(bands)
+    low = np.full(len(orders), np.iinfo(np.uint64).max, dtype=np.uint64)
+    high = np.zeros(len(orders), dtype=np.uint64)
     for at in range(0, len(shingles), _SLICE):
-        ordered = shingles[at:at + _SLICE] * _ORDERS[:, None]
+        ordered = shingles[at:at + _SLICE] * orders[:, None]
         low, high = np.minimum(low, ordered.min(axis=1)), np.maximum(high, ordered.max(axis=1))
     values = np.concatenate((low, high)).reshape(-1, BAND_VALUES)
     folded = (mix(values) * _FOLD).sum(axis=1, dtype=np.uint64)
@@ -65,8 +81,9 @@ def set_key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, n_shingles, node, bands) of (doc_id, text); node is NULL for an empty set."""
+    n_bands = bands_for(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +92,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 found = shingle_set(text.as_py())
                 counts.append(len(found))
                 nodes.append(set_key(found) if len(found) else None)
-                bands.append(min_max_bands(found) if len(found) else None)
+                bands.append(min_max_bands(found, n_bands) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "bands"])
@@ -84,7 +101,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, f"doc_id bigint, {SIGNATURE}")
 
 
-def similar(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Matrix of which pairs of sets reach the similarity, from exact intersections."""
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     values = np.concatenate(sets)
@@ -121,20 +138,20 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _link_part(part: pd.DataFrame) -> pd.DataFrame:
+def _link_part(part: pd.DataFrame, percent: int) -> pd.DataFrame:
     rows: list[tuple[bytes, bytes]] = []
     for _, members in part.drop_duplicates(["cluster", "node"]).groupby("cluster", sort=False):
         if len(members) > 1:
             nodes = members["node"].tolist()
             sets = [np.frombuffer(s, dtype=np.uint64) for s in members["shingles"]]
-            rows += [(nodes[a], nodes[b]) for a, b in spanning_links(similar(sets))]
+            rows += [(nodes[a], nodes[b]) for a, b in spanning_links(similar(sets, percent))]
     return pd.DataFrame(rows, columns=["a", "b"])
 
 
-def confirm(parts: DataFrame) -> DataFrame:
+def confirm(parts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) of SETS rows that share ``part`` and cluster."""
     return parts.select("part", "node", "cluster", "shingles").groupBy("part").applyInPandas(
-        lambda part: _link_part(part), LINK)
+        lambda part: _link_part(part, percent), LINK)
 
 
 def _cluster_sets(docs: DataFrame, nodes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -153,14 +170,14 @@ def _cluster_sets(docs: DataFrame, nodes: DataFrame, clusters: DataFrame) -> Dat
     return texts.select("node", "cluster", "text").mapInArrow(build, SETS)
 
 
-def _links(sets: DataFrame, stages: Stages) -> DataFrame:
+def _links(sets: DataFrame, stages: Stages, percent: int) -> DataFrame:
     """Links with the same components as all links inside the clusters of ``sets``."""
     sizes = sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
     total = sets.count()
     small = sets.join(sizes.where(F.col("members") <= BLOCK), "cluster")
     packs = math.ceil(total / BLOCK) or 1
     packed = small.withColumn("part", F.pmod(F.xxhash64("cluster"), F.lit(packs)))
-    links = stages.store(confirm(packed), "links")
+    links = stages.store(confirm(packed, percent), "links")
 
     large = sizes.where(F.col("members") > BLOCK).withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     if large.isEmpty():
@@ -172,7 +189,7 @@ def _links(sets: DataFrame, stages: Stages) -> DataFrame:
     pivots = members.withColumn("n", F.row_number().over(first)).where(F.col("n") <= PIVOTS).drop("n")
     everywhere = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     blocks = members.union(everywhere.select(members.columns)).withColumn("part", F.xxhash64("cluster", "block"))
-    links = stages.store(links.union(confirm(blocks)), "links")
+    links = stages.store(links.union(confirm(blocks, percent)), "links")
 
     joined = members.select("node", "cluster").join(connected_components(links), "node", "left").select(
         "node", "cluster", F.coalesce("label", "node").alias("label"))
@@ -188,21 +205,21 @@ def _links(sets: DataFrame, stages: Stages) -> DataFrame:
     })
     against = members.withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
     pairs = queries.select(against.columns).union(against).withColumn("part", F.xxhash64("cluster", "block", "round"))
-    return stages.store(links.union(confirm(pairs)), "links")
+    return stages.store(links.union(confirm(pairs, percent)), "links")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document of (doc_id, text).
 
     Two documents are linked when 100 times the shared shingles reach
-    SIMILAR_PERCENT times all their shingles. ``component_id`` is the
+    ``percent`` times all their shingles. ``component_id`` is the
     smallest doc_id that links reach, and ``kept`` is true for that
     document. NULL texts and texts without words have no shingles and stand
     alone. Rows that repeat a doc_id are documents of their own; rows
     without one get a NULL component and are kept.
     """
     stages = Stages(docs.sparkSession, "neardup")
-    signed = stages.store(signatures(docs), "signatures")
+    signed = stages.store(signatures(docs, percent), "signatures")
     nodes = signed.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     nodes = stages.store(nodes, "nodes")
@@ -212,7 +229,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     clusters = stages.store(connected_components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")))
                             .withColumnRenamed("label", "cluster"), "clusters")
     sets = stages.store(_cluster_sets(docs, nodes.select("node", "doc_id"), clusters), "sets")
-    linked = nodes.select("node", "doc_id").join(connected_components(_links(sets, stages)), "node")
+    linked = nodes.select("node", "doc_id").join(connected_components(_links(sets, stages, percent)), "node")
     first = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     alone = nodes.where(F.col("copies") > 1).join(linked, "node", "left_anti").select(
         "node", F.col("doc_id").alias("component_id"))
@@ -224,7 +241,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every group, with the columns of ``docs``."""
-    dropped = group_near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of every group of CORPUS_PERCENT similarity, with the columns of ``docs``."""
+    dropped = group_near_duplicates(docs, CORPUS_PERCENT).where("not kept").select("doc_id")
     dropped = Stages(docs.sparkSession, "neardup").store(dropped, "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

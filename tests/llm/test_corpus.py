@@ -67,6 +67,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     assert sorted(map(tuple, neardup.group_near_duplicates(docs).collect())) == want
 
 
+def test_corpus_keeps_one_of_copies_from_four_fifths_on(spark):
+    words = [f"word{i}" for i in range(104)]
+    texts = [words, words[:90] + ["changed"] * 14]
+    one, other = ({tuple(t[i:i + 5]) for i in range(100)} for t in texts)
+    assert 0.80 <= len(one & other) / len(one | other) < 0.85
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in neardup.remove_near_duplicates(table).collect()] == [0]
+    assert all(r["kept"] for r in neardup.group_near_duplicates(table).collect())
+    assert (neardup.bands_for(85), neardup.bands_for(80)) == (20, 28)
+
+
 def test_benchmark_passages(spark, docs, texts):
     items = [(1, " ".join(texts[0].split()[5:30])), (2, "one TWO"), (3, None), (None, texts[13])]
     found = {r["doc_id"]: r for r in decontaminate.find_overlaps(
