@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its shard and its place there."""
-    tied = sharding.assign_shards(docs, "doc_id", 24).withColumn("_tie", F.xxhash64("text"))
-    return sharding.number_slots(tied, ["doc_id", "_tie"]).drop("_tie", "grown_shard")
+    """Give every document its shard and its place there; each shard keeps the training order of the stored mix."""
+    return sharding.number_slots_as_written(sharding.assign_shards(docs, "doc_id", 24)).drop("grown_shard")
 
 
 STAGES = [

@@ -88,14 +88,14 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     return planned.select(*[c for c in docs.columns if c not in added], *added)
 
 
-def arrange(planned: DataFrame) -> DataFrame:
+def arrange(planned: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per use of a document in training order, with ``epoch`` and ``position``.
 
     Documents are kept whole: a cut use stays if it takes half of the words.
     """
     used = planned.withColumn("_use", F.explode("uses")).where(F.col("_use.words") * 2 >= F.col("size"))
     return used.withColumns({"epoch": F.col("_use.epoch"), "position": F.col("_use.position")}).drop(
-        "_use", "uses").orderBy("position")
+        "_use", "uses").orderBy("position", key, "epoch")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

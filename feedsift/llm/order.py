@@ -16,6 +16,27 @@ def group_key(column: str) -> Column:
     return F.when(text.isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), text))
 
 
+def written_start(df: DataFrame, group: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: how many rows of the same group were written earlier.
+
+    ``df`` reads Parquet files of one write, whose numbered names and rows
+    keep the order of the rows written. Blocks of each file are counted
+    first, so a group holding most rows is shared by many tasks.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    number = F.coalesce(F.regexp_extract(file, "^part-([0-9]+)", 1).try_cast("bigint"), F.lit(0))
+    keyed = df.withColumns({
+        "_ws_group": group_key(group), "_ws_row": row,
+        "_ws_block": F.struct(number.alias("number"), file.alias("file"), F.floor(row / ROWS_PER_BLOCK).alias("part")),
+    })
+    sums = keyed.groupBy("_ws_group", "_ws_block").agg(F.count(F.lit(1)).alias("_ws_sum"))
+    earlier = Window.partitionBy("_ws_group").orderBy("_ws_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.withColumn("_ws_start", F.coalesce(F.sum("_ws_sum").over(earlier), F.lit(0))).drop("_ws_sum")
+    inside = F.row_number().over(Window.partitionBy("_ws_group", "_ws_block").orderBy("_ws_row")) - 1
+    placed = keyed.withColumn("_ws_inside", inside).join(starts, ["_ws_group", "_ws_block"])
+    return placed.select(*[c for c in df.columns if c != name], (F.col("_ws_start") + F.col("_ws_inside")).alias(name))
+
+
 def running_start(df: DataFrame, group: str, order: list[str], value: str | None, name: str,
                   per_group: DataFrame | None = None, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """``df`` plus ``name``: the sum of ``value`` over the rows of the same group that come earlier.

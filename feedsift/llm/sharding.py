@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.llm.order import running_start
+from feedsift.llm.order import running_start, written_start
 
 #: A key stops after so many jumps. It takes about ln(shards), so this
 #: is never reached in practice, and keys that stop stay consistent.
@@ -54,6 +54,11 @@ def number_slots(df: DataFrame, order: list[str]) -> DataFrame:
     return running_start(df, "shard", order, None, "slot")
 
 
+def number_slots_as_written(df: DataFrame) -> DataFrame:
+    """Like ``number_slots`` for rows read from Parquet, in the order in which they were written."""
+    return written_start(df, "shard", "slot")
+
+
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) of every document.
 

@@ -6,7 +6,9 @@ from hashlib import sha1, sha256
 
 import pytest
 
+import corpus_pipeline
 from feedsift.llm import decontaminate, fingerprint, language, mixing, neardup, pii, repeats, sharding, urls, warc
+from feedsift.llm import order as running
 from feedsift.llm.suffixes import suffix_array
 
 WORDS = "amber basin cedar delta ember fjord grove harbor island jungle kettle lagoon meadow nectar orchid".split()
@@ -150,6 +152,21 @@ def test_one_more_shard_only_takes_rows(spark):
     assert len(slots) == 24 and all(sorted(s) == list(range(len(s))) and 70 < len(s) < 190 for s in slots.values())
 
 
+def test_shards_keep_the_training_order(spark, scratch, monkeypatch):
+    rows = [(i, f"text number {i} " * (1 + i % 5), "abc"[min(i % 7, 2)]) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    order = [r["doc_id"] for r in mixing.arrange(mixing.plan_mix(table)).collect()]
+    corpus_pipeline.mix_sources(spark, table, scratch).write.parquet(f"{scratch}/mixed")
+    monkeypatch.setattr(running, "ROWS_PER_BLOCK", 7)  # several blocks per file
+    shards = {}
+    for r in corpus_pipeline.assign_shards(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect():
+        shards.setdefault(r["shard"], {})[r["slot"]] = r["doc_id"]
+    assert len(order) > len(set(order)) and sum(map(len, shards.values())) == len(order)
+    for slots in shards.values():
+        members = set(slots.values())
+        assert [slots[k] for k in range(len(slots))] == [d for d in order if d in members]
+
+
 def test_url_rules_come_first(spark):
     given = {"HTTPS://News.Example.ORG/es/1?x": "example.org/es/", "http://a.org/b": "org/", "http://x.com/de/7#y": "com/de/",
              "http://notcom/de/": None, "no address": None, None: None, "http://a.org": None}
