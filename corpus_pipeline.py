@@ -15,9 +15,13 @@ from feedsift.sources.workspace import Stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing labels."""
+    """Drop documents without a recognisable language; label the others by their text.
+
+    A label that is there already stays only where the text hardly tells two languages apart.
+    """
     known = language.identify(docs, language.reference_samples(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    given = F.when(F.col("score") < language.NEARLY_TIED, F.col("lang"))
+    return known.withColumn("lang", F.coalesce(given, "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

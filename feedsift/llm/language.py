@@ -31,6 +31,8 @@ PIECE = 256
 SLICE_BYTES = 2 << 20
 
 UNKNOWN = "und"
+#: Below this score, the two best languages fit a text about equally well, as with a few letters.
+NEARLY_TIED = 0.05
 PREDICTION = "lang_pred string, score double"
 
 _LETTERS = bytes(b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256))

@@ -130,6 +130,20 @@ def test_languages_of_held_out_text(spark):
     assert all(0 <= r["score"] <= 1 for r in found) and any(r["held_out"] for r in found)
 
 
+def test_corpus_corrects_wrong_labels(spark, monkeypatch):
+    # Made-up words; the last five documents carry labels that are wrong, missing or not decidable.
+    rng = random.Random(3)
+    kinds = {"aa": "la le lo mira tela sono", "bb": "krat zwit schup ngor plist grund"}
+    text = lambda lang: " ".join(rng.choice(kinds[lang].split()) for _ in range(30))
+    rows = [(i, text(lang), lang) for i in range(60) for lang in [("aa", "bb")[i % 2]]]
+    odd = [(100, text("aa"), "bb"), (101, text("bb"), "aa"), (102, text("bb"), None), (103, "q", "bb"), (104, "12", "aa")]
+    table = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
+    samples = language.reference_samples(table.where("doc_id < 100"))
+    monkeypatch.setattr(language, "reference_samples", lambda docs: samples)
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, table, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {100: "aa", 101: "bb", 102: "bb", 103: "bb"}
+
+
 def test_mix_meets_its_targets(docs, texts):
     rows = mixing.plan_mix(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
