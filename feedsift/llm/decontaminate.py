@@ -30,6 +30,8 @@ from feedsift.sources.workspace import Stages
 WINDOW_WORDS = 10
 SHARD_BYTES = 3 << 20
 ITEMS_PER_BLOCK = 5_000
+#: A shorter match can be chance: common words, or a phrase that everyone uses.
+TELLING_WORDS = 8
 
 #: Words are runs of digits, letters and anything beyond ASCII; A-Z count as a-z.
 _FOLD = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in bytes(range(256)).lower())
@@ -245,5 +247,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no window with the benchmark, with their columns."""
-    return find_overlaps(docs, benchmark).where(F.col("n_hit") == 0).select(*docs.columns)
+    """The documents that hold no benchmark text, with their columns.
+
+    A window found counts if it has TELLING_WORDS or more. Shorter items
+    count only where they make up more than half of a document.
+    """
+    leaked = (F.col("longest") >= TELLING_WORDS) | (F.col("n_hit") * 2 > F.col("n_words"))
+    return find_overlaps(docs, benchmark).where(~leaked).select(*docs.columns)

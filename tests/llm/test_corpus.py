@@ -90,6 +90,15 @@ def test_benchmark_passages(spark, docs, texts):
     assert found[9]["n_hit"] == 0 and found[texts.index(None)]["n_words"] == 0
 
 
+def test_short_items_need_more_evidence(spark):
+    benchmark = spark.createDataFrame([(1, "the"), (2, "of the"), (3, "one two three four five six seven eight")],
+                                      "item_id bigint, text string")
+    texts = ["the end of the long road to the sea", "The!", "we count one two three four five six seven eight " + "and on " * 20,
+             "we count one two three four five six seven " + "and on " * 20, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in decontaminate.remove_contaminated(docs, benchmark).collect()) == [0, 3, 4, 5]
+
+
 def test_personal_data_formats_and_learnt_numbers(spark):
     # Made-up addresses and numbers.
     texts = ["é a@b.c_d@e.f 1.2.3.4.5 256.1.1.1", "4111 1111-1111 1111 and +1 (988) 555-2485 .", None, "9" * 50_000]
