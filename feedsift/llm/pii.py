@@ -10,7 +10,7 @@ code:
 2. Cues and values form a graph. A cue scores the smoothed share of its
    values that are known identifiers of a kind; an unknown value scores as
    its best cue. Scores are computed in rounds, so that newly found values
-   support further cues.
+   support further cues, until a round changes nothing.
 3. Values that reach ACCEPT are reported wherever they are mentioned after
    such a cue.
 
@@ -37,7 +37,6 @@ MENTION = (r"(?<![0-9])[+(]{0,2}[0-9](?:[\x20().-]{0,2}+[0-9]){5,}+"
            r"|(?<![^\x20\x09-\x0D@])[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]++")
 CUE_CHARACTERS = 40
 
-ROUNDS = 3
 SMOOTHING = 2.0
 #: An unknown value speaks against a cue by so much of a value of another kind.
 UNKNOWN_WEIGHT = 0.25
@@ -116,6 +115,10 @@ def learn_identifiers(graph: DataFrame, stages: Stages) -> DataFrame:
 
     ``graph`` has one row per (cue, value, known). The kind of an unknown
     address is e-mail; a number takes the kind of its cue's numbers.
+
+    Scores are passed on in steps of 0.01, at most 1, the score of a known
+    identifier. So their sum cannot grow forever, and the search ends with
+    the first round that does not raise it.
     """
     address = F.col("value").contains("@")
     edges = graph.where("cue != ''").withColumn("address", address)
@@ -124,17 +127,23 @@ def learn_identifiers(graph: DataFrame, stages: Stages) -> DataFrame:
     weight = F.when(F.col("known").isNull(), F.lit(UNKNOWN_WEIGHT)).otherwise(F.lit(1.0))
     totals = stages.store(edges.groupBy("cue", "address").agg(F.sum(weight).alias("n")), "cues")
     unknown = edges.where("known is null").select("cue", "value", "address")
-    for _ in range(ROUNDS):
+    step = F.least(F.ceil(F.round(F.col("score") * 100, 6)) / 100, F.lit(1.0))
+    reached, turn = -1, 0
+    while True:
         cues = (scored.groupBy("cue", "address", "kind").agg(F.sum("score").alias("support"), F.count(F.lit(1)).alias("values"))
                 .where(F.col("values") >= MIN_SEEDS).join(totals, ["cue", "address"])
                 .withColumn("score", F.col("support") / (F.col("n") + F.lit(SMOOTHING))).where(F.col("score") >= ACCEPT)
-                .select("cue", "address", "kind", "score"))
+                .select("cue", "address", "kind", step.alias("score")))
         keyed = lambda df: df.withColumn("key", F.concat(F.col("address").cast("string"), "cue"))
         found = salted_lookup(keyed(unknown), keyed(cues).drop("cue", "address"), "key", F.col("value")).drop("key")
         best = found.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
         spread = salted_lookup(unknown, best, "value", F.col("cue"))
-        scored = stages.store(seeds.union(spread.select(seeds.columns)), "scores")
-    return found.select("cue", "value", "kind")
+        scored = stages.store(seeds.union(spread.select(seeds.columns)), f"scores{turn}")
+        total = scored.agg(F.sum(F.round(F.col("score") * 100).cast("bigint"))).first()[0] or 0
+        if total <= reached:
+            return found.select("cue", "value", "kind")
+        stages.discard(f"scores{turn - 1}")
+        reached, turn = total, turn + 1
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -111,6 +111,15 @@ def test_personal_data_formats_and_learnt_numbers(spark):
     assert rows[9]["spans"] == "phone:6:23,phone:33:45" and rows[9]["n_phone"] == 1
 
 
+def test_personal_data_behind_a_chain_of_words(spark):
+    # Made-up numbers. Each word shares its numbers with the next; only the first has numbers in a usual format.
+    texts = [f"a: +1 (988) 555-{i:04d}" for i in range(20)]
+    texts += [f"{'abcdefgh'[k + more]}: {7000000 + 100 * k + i}" for k in range(7) for more in (0, 1) for i in range(20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = pii.find_personal_data(table).collect()
+    assert len(rows) == len(texts) and all(r["spans"] == f"phone:3:{len(texts[r['doc_id']])}" for r in rows)
+
+
 def test_archive_round_trip(spark):
     big = "<p>same</p>" * 200
     pages = [(1, "http://a.example/x y", big), (2, None, big), (3, "http://b.example/", "small"), (4, "u", None), (5, "u", "small")]
