@@ -9,7 +9,7 @@ and Micciancio, EUROCRYPT 1997).
 
 The vector has two parts. The first, 8 components modulo 2^64, comes from a
 cryptographic hash: equal sums mean equal paragraphs. The second, 128
-components modulo 2^16, is a sketch of the paragraph: each run of 12 bytes
+components modulo 2^32, is a sketch of the paragraph: each run of 12 bytes
 adds +1 or -1 to one component. The cosine of two such sums estimates how
 much text two documents share.
 """
@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 EXACT, SKETCH, RUN = 8, 128, 12
-_BYTES = EXACT * 8 + SKETCH * 2
+_BYTES = EXACT * 8 + SKETCH * 4
 
 
 def paragraph_sum(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The two parts of the fingerprint. NULL and empty text have no paragraphs: all zeros."""
     raw = (text or "").encode("utf-8", "replace")
     if not raw:
-        return np.zeros(EXACT, dtype="<u8"), np.zeros(SKETCH, dtype="<i2")
+        return np.zeros(EXACT, dtype="<u8"), np.zeros(SKETCH, dtype="<i4")
     digests = b"".join(blake2b(p).digest() for p in raw.split(b"\n"))
     exact = np.frombuffer(digests, dtype="<u8").reshape(-1, EXACT).sum(axis=0, dtype="<u8")
     return exact, _sketch(raw)
@@ -41,7 +41,7 @@ def paragraph_sum(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(raw: bytes) -> np.ndarray:
     runs = len(raw) - RUN + 1
     if runs < 1:
-        return np.zeros(SKETCH, dtype="<i2")
+        return np.zeros(SKETCH, dtype="<i4")
     head = np.ndarray(runs, dtype="<u8", buffer=raw, strides=(1,))
     tail = np.ndarray(runs, dtype="<u4", buffer=raw, offset=8, strides=(1,))
     mixed = head * np.uint64(0x9E3779B97F4A7C15)
@@ -54,17 +54,17 @@ def _sketch(raw: bytes) -> np.ndarray:
         across = breaks - back
         slot[across[(across >= 0) & (across < runs)]] = 2 * SKETCH
     counts = np.bincount(slot, minlength=2 * SKETCH + 1)[:2 * SKETCH]
-    return (counts[:SKETCH] - counts[SKETCH:]).astype("<i2")
+    return (counts[:SKETCH] - counts[SKETCH:]).astype("<i4")
 
 
 def encode(exact: np.ndarray, sketch: np.ndarray) -> str:
-    return (exact.astype("<u8").tobytes() + sketch.astype("<i2").tobytes()).hex()
+    return (exact.astype("<u8").tobytes() + sketch.astype("<i4").tobytes()).hex()
 
 
 def decode(fingerprints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Both parts of many fingerprints, one row each."""
     raw = np.frombuffer(bytes.fromhex("".join(fingerprints)), dtype=np.uint8).reshape(-1, _BYTES)
-    return raw[:, :EXACT * 8].copy().view("<u8"), raw[:, EXACT * 8:].copy().view("<i2")
+    return raw[:, :EXACT * 8].copy().view("<u8"), raw[:, EXACT * 8:].copy().view("<i4")
 
 
 def combine(one: str, other: str, sign: int = 1) -> str:

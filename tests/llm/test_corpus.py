@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha1, sha256
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -138,6 +139,13 @@ def test_fingerprints_add_up():
     assert fingerprint.combine(of("first line\nsecond line"), of("second line"), -1) == of("first line")
 
 
+def test_long_repetitive_texts_stay_comparable():
+    rng = random.Random(5)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    of = lambda text: fingerprint.encode(*fingerprint.paragraph_sum(text))
+    assert fingerprint.likeness(pd.Series([of(line)]), pd.Series([of("\n".join([line] * 17_000))]))[0] > 0.999
+
+
 def test_languages_of_held_out_text(spark):
     rng = random.Random(2)
     kinds = {"aa": "la le lo mira tela sono", "bb": "krat zwit schup ngor plist grund"}
