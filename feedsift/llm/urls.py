@@ -32,7 +32,6 @@ RULES = (
     ("block", "com/de/"),
 )
 
-DEPTH = 4
 MANY_CHILDREN = 20
 RARE_SHARE = 0.05
 SIGNIFICANT = 1.96
@@ -70,16 +69,16 @@ def apply_rules(host: Column, path: Column, rules: tuple = RULES) -> tuple[Colum
 
 
 def segments(path: Column) -> Column:
-    """Up to DEPTH generalised segments; what follows deeper makes no difference to the template."""
+    """The generalised segments of a path."""
     general = lambda s: reduce(lambda seg, rule: F.regexp_replace(seg, *rule), _VARIABLE, s)
-    return F.transform(F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH), general)
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), general)
 
 
 def _shape(host: Column, parts: Column) -> Column:
     return F.concat_ws("/", host, parts)
 
 
-def grow_templates(shapes: DataFrame) -> DataFrame:
+def grow_templates(shapes: DataFrame, stages: Stages) -> DataFrame:
     """(shape, host, nodes, pages, labelled, blocked): the path from the root to each shape's template.
 
     ``shapes`` has one row per (host, parts). ``nodes`` lists the templates
@@ -88,7 +87,10 @@ def grow_templates(shapes: DataFrame) -> DataFrame:
     """
     grown = shapes.withColumns({"shape": _shape(F.col("host"), F.col("parts")), "at": F.lit(""),
                                 "nodes": F.array(F.lit(""))})
-    for depth in range(DEPTH):
+    for depth in range(shapes.agg(F.max(F.size("parts"))).first()[0] or 0):
+        if depth:  # else the plan would double with every segment
+            grown = stages.store(grown, f"grown{depth}")
+            stages.discard(f"grown{depth - 1}")
         here = F.get("parts", F.lit(depth))
         children = grown.where(here.isNotNull()).groupBy("host", "at", here.alias("seg")).agg(F.sum("pages").alias("n"))
         crowded = children.groupBy("host", "at").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total"))
@@ -115,13 +117,15 @@ def template_purity(grown: DataFrame, stages: Stages) -> DataFrame:
                          "nodes")
 
     # The same template over all hosts, each smoothed towards its parent.
-    overall = nodes.groupBy("node", "parent").agg(*counts)
+    overall = stages.store(nodes.groupBy("node", "parent").agg(*counts), "overall")
     level = overall.where("node = ''").select("node", F.coalesce(F.try_divide("blocked", "labelled"), F.lit(0.0)).alias("general"))
     general = level
-    for depth in range(1, DEPTH + 1):
-        below = overall.where(F.regexp_count("node", F.lit("/")) == depth)
+    slashes = F.regexp_count("node", F.lit("/"))
+    for depth in range(1, (overall.agg(F.max(slashes)).first()[0] or 0) + 1):
+        below = overall.where(slashes == depth)
         level = below.join(level.withColumnRenamed("node", "parent"), "parent").select(
             "node", _smoothed(F.col("blocked"), F.col("labelled"), F.col("general")).alias("general"))
+        level = stages.store(level, "general")
         general = general.union(level)
 
     # Siblings that differ from each other by chance only share their evidence.
@@ -156,7 +160,7 @@ def filter_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     judged = split.withColumns({"rule": rule, "ruled": verdict, "parts": segments(F.col("path"))})
     shapes = judged.groupBy("host", "parts").agg(
         F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    grown = stages.store(grow_templates(stages.store(shapes, "shapes")), "templates")
+    grown = stages.store(grow_templates(stages.store(shapes, "shapes"), stages), "templates")
     purity = stages.store(template_purity(grown, stages), "purity")
     rated = salted_lookup(judged.withColumn("shape", _shape(F.col("host"), F.col("parts"))), purity, "shape",
                           F.col("page_id"), "left")

@@ -216,6 +216,14 @@ def test_url_rules_come_first(spark):
     assert {r["verdict"] for r in rows.values()} == {"allow", "block"} and rows[0]["host"] == "news.example.org"
 
 
+def test_deep_paths_are_told_apart(spark):
+    rules = (("allow", "a.net/s/s/s/s/s/good/1"), ("block", "a.net/s/s/s/s/s/bad/1"))
+    rows = [(i, f"http://a.net/s/s/s/s/s/{kind}/{i}") for i in range(200) for kind in ("good", "bad")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string")
+    found = urls.filter_urls(pages, rules).where("rule is null").collect()
+    assert found and all(r["verdict"] == ("block" if "/bad/" in r["path"] else "allow") for r in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, lang string")
     for job in (repeats.remove_repeats, neardup.group_near_duplicates, pii.find_personal_data, language.predict_languages,
