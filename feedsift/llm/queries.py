@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.llm import decontaminate, language, mixing, neardup, pii, repeats, sharding, urls, warc
+from feedsift.llm import decontaminate, language, mixing, neardup, pii, repeats, sharding, tokenids, urls, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +56,9 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages that occur elsewhere too."""
     return repeats.remove_repeats(_read(spark, folder, "documents")).drop("kept")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of each document lie in the files written for training, and their checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenids.encode_documents(_read(spark, folder, "documents"), tokenizer, end_id=2)
