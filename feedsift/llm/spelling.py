@@ -10,7 +10,9 @@ prefix reaches at least as far up the ranking, in its prefix. So every near
 pair is found by looking up the pivots of all words among the prefixes.
 
 The place of the gram limits the search. The edit is either behind the gram,
-and all up to it is equal, or before it, and all from it on is equal.
+and all up to it is equal, or before it, and all from it on is equal. The
+letter at the other end is equal too, unless the edit is right there; such
+words are looked up without their first or last letter.
 """
 
 from __future__ import annotations
@@ -78,15 +80,17 @@ def choose_pivots(places: list[int], weights: list[int]) -> list[int]:
 
 
 def gram_keys(word: str, counts: dict[str, int]) -> Iterator[tuple[str, int, bool]]:
-    """(key, place, is a pivot) of every prefix gram, once for each side that may be equal."""
+    """(key, place, is a pivot) of every prefix gram, for each side that may be equal, and of the word without an end letter."""
     grams = [(counts[word[i:i + GRAM]], word[i:i + GRAM], i) for i in range(len(word) - GRAM + 1)]
     rarest = sorted(grams)[:PREFIX_GRAMS]
     by_place = sorted((place, count) for count, _, place in rarest)
     pivots = choose_pivots([p for p, _ in by_place], [c for _, c in by_place])
     for count, gram, place in grams:
         if (count, gram) <= rarest[-1][:2]:
-            yield "<" + word[:place + GRAM], place, place in pivots
-            yield ">" + word[place:], place, place in pivots
+            yield f"<{word[:place + GRAM]}|{word[-1]}", place, place in pivots
+            yield f">{word[0]}|{word[place:]}", place, place in pivots
+    for rest in (f"^{word}", f"^{word[1:]}", f"{word}$", f"{word[:-1]}$"):
+        yield rest, 0, True
 
 
 def near_words(words: DataFrame) -> DataFrame:
