@@ -71,6 +71,36 @@ def scrub(col: Column, detectors=PII_DETECTORS) -> Column:
     return out
 
 
+def redacted_pieces(col: Column, detectors=PII_DETECTORS) -> Column:
+    """The text cut into (text, marker) pieces; ``marker`` is what replaces a piece, NULL where it stays.
+
+    Joined again with markers in place, the pieces give what :func:`scrub`
+    returns. Each pass searches only what earlier ones left. No detector
+    tells the end of the text from a marker's brace beside it, so cutting
+    there changes no match.
+    """
+    pieces = F.array(_piece(col, None))
+    for marker, pattern in detectors:
+        pieces = F.flatten(F.transform(pieces, _cutter(marker, pattern)))
+    return pieces
+
+
+def _piece(text: Column, marker: str | None) -> Column:
+    return F.struct(text.alias("text"), F.lit(marker).cast("string").alias("marker"))
+
+
+def _cutter(marker: str, pattern: str):
+    """Cuts a piece that is still text into the matches of ``pattern`` and what lies between them."""
+
+    def cut(piece: Column) -> Column:
+        between = F.transform(F.split(piece["text"], pattern, -1), lambda text: _piece(text, None))
+        found = F.transform(F.regexp_extract_all(piece["text"], F.lit(pattern), F.lit(0)), lambda text: _piece(text, marker))
+        turns = F.flatten(F.zip_with(between, found, lambda a, b: F.array(a, b)))
+        return F.when(piece["marker"].isNull(), F.filter(turns, lambda p: p.isNotNull())).otherwise(F.array(piece))
+
+    return cut
+
+
 def marker_count(col: Column, marker: str) -> Column:
     """Number of non-overlapping occurrences of a marker text in a column."""
     return F.coalesce(

@@ -9,6 +9,7 @@ from feedsift.functions.values import clean_comment, parse_export_time, parse_id
 from feedsift.schema import COMMENT_COLUMNS, RESPONSE_COLUMNS
 
 ACCEPTED_HEADER_ROWS = 1
+WRONG_HEADER_ROWS = 2
 
 
 def normalize_ids(raw: DataFrame, key: str = "UserID") -> DataFrame:
@@ -20,11 +21,12 @@ def with_parsed_id(raw: DataFrame, key: str = "UserID", name: str = "respondent_
     return raw.withColumn(name, parse_id(F.col(key)))
 
 
-def clean_responses(raw: DataFrame) -> DataFrame:
+def clean_responses(raw: DataFrame, keep=()) -> DataFrame:
     """Map raw export columns to the cleaned schema; lines with unparseable ids are left out.
 
     Dates become zone-less timestamps (NULL when not a real time) and each
     comment is trimmed, with NULL or empty answers written as 'none'.
+    ``keep`` names further columns that pass through unchanged.
     """
     rid = parse_id(F.col("UserID"))
     return raw.where(rid.isNotNull()).select(
@@ -37,7 +39,8 @@ def clean_responses(raw: DataFrame) -> DataFrame:
         F.col("cat_reason"),
         F.col("cat_device"),
         *[clean_comment(F.col(c)).alias(c) for c in COMMENT_COLUMNS],
-    ).select(*RESPONSE_COLUMNS)
+        *keep,
+    ).select(*RESPONSE_COLUMNS, *keep)
 
 
 def accepted_files(export_files: DataFrame) -> DataFrame:

@@ -102,3 +102,33 @@ def one_vs_all(training: DataFrame, positives=("ok",)) -> DataFrame:
         "respondent_id", "code1", F.col("code1").isin(list(positives)).cast("int").alias("label")
     )
 
+
+def coder_choices(double_codes: DataFrame, classes=CODE_CLASSES) -> DataFrame:
+    """(respondent_id, coder, code1): each coder's latest usable code per respondent, ties to the smallest code."""
+    usable = double_codes.select(
+        F.col("respondent_ID").cast("bigint").alias("respondent_id"), "coder",
+        F.struct((-_micros(F.col("coded_at"))).alias("age"), usable_code(F.col("code1"), classes).alias("code1")).alias("act"))
+    latest = usable.where(F.col("act.code1").isNotNull()).groupBy("respondent_id", "coder").agg(F.min("act").alias("act"))
+    return latest.select("respondent_id", "coder", F.col("act.code1").alias("code1"))
+
+
+def inter_coder_agreement(double_codes: DataFrame, classes=CODE_CLASSES) -> DataFrame:
+    """Agreement and Cohen's kappa of every two coders over the respondents both coded.
+
+    Chance agreement e is the sum over classes of the product of both coders'
+    shares. With whole counts, (agreement - e) / (1 - e) becomes one division,
+    which is NULL when both always use the same single class.
+    """
+    choices = coder_choices(double_codes, classes)
+    one = choices.select("respondent_id", F.col("coder").alias("coder_a"), F.col("code1").alias("code_a"))
+    other = choices.select("respondent_id", F.col("coder").alias("coder_b"), F.col("code1").alias("code_b"))
+    pairs = one.join(other, "respondent_id").where(F.col("coder_a") < F.col("coder_b"))
+    used = {f"{side}{k}": F.count_if(F.col(f"code_{side}") == c) for k, c in enumerate(classes) for side in "ab"}
+    counts = pairs.groupBy("coder_a", "coder_b").agg(
+        F.count(F.lit(1)).alias("respondents"), F.count_if(F.col("code_a") == F.col("code_b")).alias("agreed"),
+        *[n.alias(name) for name, n in used.items()])
+    n, agreed = F.col("respondents"), F.col("agreed")
+    chance = sum((F.col(f"a{k}") * F.col(f"b{k}") for k in range(1, len(classes))), F.col("a0") * F.col("b0"))
+    return counts.select(
+        "coder_a", "coder_b", "respondents", "agreed", (agreed / n).alias("agreement"),
+        F.round(F.try_divide((agreed * n - chance).cast("double"), n * n - chance), 9).alias("kappa"))

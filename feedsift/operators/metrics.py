@@ -65,6 +65,18 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     return staged.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def class_quality(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """(class, precision, recall, support) for every class that occurs in either column; 0 where undefined."""
+    right = F.col(actual) == F.col(predicted)
+    sides = F.array(F.struct(F.col(actual).alias("class"), F.lit(1).alias("given"), F.lit(0).alias("said")),
+                    F.struct(F.col(predicted).alias("class"), F.lit(0).alias("given"), F.lit(1).alias("said")))
+    counts = scored.select(right.alias("right"), F.explode(sides).alias("side")).groupBy("side.class").agg(
+        F.sum("side.given").alias("given"), F.sum("side.said").alias("said"),
+        F.sum((F.col("right") & (F.col("side.given") == 1)).cast("bigint")).alias("hits"))
+    share = lambda of: F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col(of)), F.lit(0.0))
+    return counts.select("class", share("said").alias("precision"), share("given").alias("recall"), F.col("given").alias("support"))
+
+
 def accuracy(scored: DataFrame) -> DataFrame:
     """One row: rows and the share whose prediction equals the label."""
     return scored.agg(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsift.functions.pii import MARKERS, PII_DETECTORS, marker_count, scrub
+from feedsift.functions.hashing import md5_prefix32
+from feedsift.functions.pii import MARKERS, PII_DETECTORS, marker_count, redacted_pieces, scrub
 from feedsift.functions.values import parse_id
 from feedsift.schema import COMMENT_COLUMNS
 
@@ -94,3 +95,48 @@ def found_markers(before_cols, after_cols, markers=MARKERS):
         )
         names.append(F.when(hit, F.lit(m.strip("{}"))))
     return F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))
+
+
+CONTEXT_CHARS = 40
+# Markers have six characters or more, so this many pieces hold the context.
+_CONTEXT_PIECES = 2 * (CONTEXT_CHARS // 6 + 1) + 1
+
+
+def _context(pieces: Column, first: Column, count: Column, from_end: bool) -> Column:
+    """The CONTEXT_CHARS characters at one end of some pieces, as they read after redaction."""
+    edge = lambda text: F.right(text, F.lit(CONTEXT_CHARS)) if from_end else F.left(text, F.lit(CONTEXT_CHARS))
+    shown = F.transform(F.slice(pieces, first, count), lambda p: F.coalesce(p["marker"], edge(p["text"])))
+    return edge(F.array_join(shown, ""))
+
+
+def redaction_spans(responses: DataFrame, cols=COMMENT_COLUMNS, detectors=PII_DETECTORS, key: str = "respondent_id") -> DataFrame:
+    """Every piece of text that redaction replaces, with its redacted surroundings, for a person to judge.
+
+    ``sample_key`` is spread evenly from 0 to 1 and depends only on key,
+    column and number of the piece: rows below p are a sample of that share
+    that never changes. Rows equal in every column count once. The rows hold
+    personal data: write them only where the caller says.
+    """
+    found = []
+    for c in cols:
+        cut = responses.where(scrub(F.col(c), detectors) != F.col(c)).select(key, redacted_pieces(F.col(c), detectors).alias("pieces"))
+        places = F.filter(F.sequence(F.lit(1), F.size("pieces")), lambda i: F.element_at("pieces", i)["marker"].isNotNull())
+        found.append(cut.select(key, F.lit(c).alias("column_name"), "pieces", F.posexplode(places).alias("span_no", "at")))
+    spans = reduce(DataFrame.unionByName, found)
+    first = F.greatest(F.col("at") - _CONTEXT_PIECES, F.lit(1))
+    piece, number = F.element_at("pieces", F.col("at")), F.col("span_no") + 1
+    name = F.concat_ws(":", F.col(key).cast("string"), "column_name", number.cast("string"))
+    return spans.select(
+        key, "column_name", number.alias("span_no"), F.btrim(piece["marker"], F.lit("{}")).alias("marker"), piece["text"].alias("span"),
+        _context(F.col("pieces"), first, F.col("at") - first, True).alias("text_before"),
+        _context(F.col("pieces"), F.col("at") + 1, F.lit(_CONTEXT_PIECES), False).alias("text_after"),
+        (md5_prefix32("redaction", name) / F.lit(2.0**32)).alias("sample_key"),
+    ).distinct()
+
+
+def changed_redactions(responses: DataFrame, new_detectors, cols=COMMENT_COLUMNS, detectors=PII_DETECTORS) -> DataFrame:
+    """Comments that other redaction rules would redact differently, under both sets of rules, never as written."""
+    comments = F.array(*[F.struct(F.lit(c).alias("column_name"), scrub(F.col(c), detectors).alias("redacted_now"),
+                                  scrub(F.col(c), new_detectors).alias("redacted_new")) for c in cols])
+    rows = responses.select("respondent_id", "file_id", F.explode(comments).alias("comment"))
+    return rows.select("respondent_id", "file_id", "comment.*").where(F.col("redacted_now") != F.col("redacted_new"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.values import comment_free, parse_export_time, parse_id, strip_ws
+from feedsift.operators.cleaning import ACCEPTED_HEADER_ROWS, WRONG_HEADER_ROWS, with_parsed_id
 from feedsift.schema import COMMENT_COLUMNS
 
 LENGTH_BUCKETS = (1, 11, 51, 201, 1001, 5001)
@@ -179,3 +180,22 @@ def device_share_by_week(latest: DataFrame) -> DataFrame:
     week = F.to_date(F.date_trunc("week", F.col("start_date")))
     counts = dated.groupBy(week.alias("week_start"), "cat_device").agg(_n().alias("respondents"))
     return share_within(counts, "week_start", "respondents", "share")
+
+
+def files_to_download_again(raw: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Files with two heading rows, with the respondents who wait for them.
+
+    A respondent is missing if no accepted file has them, outdated if only
+    accepted files downloaded earlier do.
+    """
+    order = F.struct(F.col("downloaded_at").alias("at"), F.col("file_id").alias("id"))
+    files = export_files.select("file_id", "header_rows", order.alias("_order"))
+    found = with_parsed_id(raw).where(F.col("respondent_id").isNotNull()).join(files, "file_id")
+    per_file = found.groupBy("respondent_id", "file_id", "header_rows", "_order").agg(F.count(F.lit(1)).alias("_lines"))
+    accepted = per_file.where(F.col("header_rows") == ACCEPTED_HEADER_ROWS).groupBy("respondent_id").agg(F.max("_order").alias("_newest"))
+    waiting = per_file.where(F.col("header_rows") == WRONG_HEADER_ROWS).join(accepted, "respondent_id", "left").groupBy("file_id").agg(
+        F.sum("_lines").alias("lines"), F.count_if(F.col("_newest").isNull()).alias("missing_respondents"),
+        F.count_if(F.col("_newest") < F.col("_order")).alias("outdated_respondents"))
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("lines", "missing_respondents", "outdated_respondents")]
+    return export_files.where(F.col("header_rows") == WRONG_HEADER_ROWS).join(waiting, "file_id", "left").select(
+        "file_id", "file_name", "window_start", "window_end", *counts)

@@ -9,7 +9,7 @@ from feedsift.functions.values import comment_free
 from feedsift.operators import privacy, triage, urls
 from feedsift.operators.classifier import OkClassifier
 from feedsift.plans.cleaning import cleaned_table
-from feedsift.plans.training import current_model
+from feedsift.plans.training import saved_model
 from feedsift.sources.workspace import work_dir
 from feedsift.schema import CLEANED_COLUMNS, COMMENT_COLUMNS, RAW_COLUMNS
 from feedsift.sources.delimited import read_delimited, write_delimited, write_quoted
@@ -80,18 +80,18 @@ def read_classified(spark: SparkSession, path: str) -> DataFrame:
 
 def classify_survey_export(spark: SparkSession, folder: str) -> DataFrame:
     """Classified, redacted responses written as text with the URL export, read back."""
-    model, _ = current_model(spark, folder)
+    model, _ = saved_model(spark, folder)
     return run_classify(SurveyTables(spark, folder), model, work_dir(spark, "classify"))
 
 
 def classified_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The classified table as a plan (no files written)."""
-    model, _ = current_model(spark, folder)
+    model, _ = saved_model(spark, folder)
     return classify(cleaned_table(SurveyTables(spark, folder)), model)
 
 
 def predict_with_model(spark: SparkSession, folder: str) -> DataFrame:
-    model, _ = current_model(spark, folder)
+    model, _ = saved_model(spark, folder)
     return score_commented(cleaned_table(SurveyTables(spark, folder)), model)
 
 

@@ -21,10 +21,12 @@ def clean_lines(raw: DataFrame, export_files: DataFrame, content_pages: DataFram
     is shuffled at most once (not at all when the lookup is broadcast).
     """
     accepted = cleaning.accepted_lines(raw, export_files)
-    responses = cleaning.clean_responses(accepted)
-    with_pages = urls.with_page(responses, url_rules)
-    lookup = urls.reduce_lookup(content_pages)
-    return urls.attach_metadata(with_pages, lookup).select(*CLEANED_COLUMNS)
+    return enrich_responses(cleaning.clean_responses(accepted), content_pages, url_rules).select(*CLEANED_COLUMNS)
+
+
+def enrich_responses(responses: DataFrame, content_pages: DataFrame, url_rules: DataFrame) -> DataFrame:
+    """Cleaned responses with the page path of their link and its metadata."""
+    return urls.attach_metadata(urls.with_page(responses, url_rules), urls.reduce_lookup(content_pages))
 
 
 def cleaned_table(t: SurveyTables) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.hashing import md5_prefix32
+from feedsift.functions.pii import PII_DETECTORS
 from feedsift.functions.values import comment_free
-from feedsift.operators import latest, privacy, reports, triage, urls
+from feedsift.operators import latest, privacy, reports, trends, triage, urls
 from feedsift.plans.classify import classified_rows
 from feedsift.plans.cleaning import clean_responses, cleaned_table
-from feedsift.plans.training import current_model, labelled_rows, latest_responses, training_set
+from feedsift.plans.training import labelled_rows, latest_responses, saved_model, training_set
 from feedsift.schema import COMMENT_COLUMNS
 from feedsift.sources.tables import SurveyTables
 
@@ -149,7 +150,7 @@ def review_queue_sample(spark: SparkSession, folder: str, per_section: int = REV
 
 
 def score_distribution_by_section(spark: SparkSession, folder: str) -> DataFrame:
-    model, _ = current_model(spark, folder)
+    model, _ = saved_model(spark, folder)
     scored = model.score(triage.commented_responses(_cleaned(spark, folder)), keep=("section",))
     k = F.least(F.greatest(F.floor(F.col("score") * 10), F.lit(-20)), F.lit(19))
     return scored.groupBy("section", (k / 10.0).alias("bucket_from")).agg(F.count(F.lit(1)).alias("n"))
@@ -169,7 +170,7 @@ def predicted_ok_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_agreement_with_codes(spark: SparkSession, folder: str) -> DataFrame:
     t = SurveyTables(spark, folder)
-    model, _ = current_model(spark, folder)
+    model, _ = saved_model(spark, folder)
     rows = labelled_rows(t).where(~comment_free())
     scored = model.score(rows, keep=("code1", "is_test"))
     return scored.groupBy("code1").agg(
@@ -225,3 +226,44 @@ def near_duplicate_comment_groups(spark: SparkSession, folder: str) -> DataFrame
     from feedsift.operators.neardup import near_duplicate_groups
 
     return near_duplicate_groups(latest_responses(SurveyTables(spark, folder)))
+
+
+def _current_commented(spark: SparkSession, folder: str) -> DataFrame:
+    return triage.commented_responses(latest_responses(SurveyTables(spark, folder)))
+
+
+def distinctive_words_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words that comments in each site section use much more than elsewhere."""
+    return trends.distinctive_words(_current_commented(spark, folder))
+
+
+def weekly_page_comment_rise(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly commented responses per page beside what its recent share would lead to."""
+    return trends.weekly_rise(_current_commented(spark, folder))
+
+
+def redaction_false_positive_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every redacted piece of text with its surroundings and a key to sample by."""
+    return privacy.redaction_spans(clean_responses(spark, folder))
+
+
+#: Web addresses up to the next blank, which the present rules keep.
+WEB_ADDRESSES = ("{{URL}}", r"(?i:https?://)[^ \t\r\n]+")
+
+
+def redaction_rule_change(spark: SparkSession, folder: str, new_detectors=(*PII_DETECTORS, WEB_ADDRESSES)) -> DataFrame:
+    """Comments that come out differently under new redaction rules; by default web addresses go too."""
+    return privacy.changed_redactions(clean_responses(spark, folder), new_detectors)
+
+
+def near_duplicate_comment_groups_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents whose why-you-came answers of under five words have the same words, grouped."""
+    from feedsift.operators.neardup import equal_word_groups
+
+    return equal_word_groups(latest_responses(SurveyTables(spark, folder)))
+
+
+def files_to_download_again(spark: SparkSession, folder: str) -> DataFrame:
+    """Wrongly formatted export files, and whose answers are missing or outdated until they come again."""
+    t = SurveyTables(spark, folder)
+    return reports.files_to_download_again(t.survey_export, t.export_files)

@@ -76,6 +76,16 @@ def fit_current(t: SurveyTables) -> str:
     return path
 
 
+def saved_model(spark: SparkSession, folder: str) -> tuple[OkClassifier, str]:
+    """The current model of ``folder`` for scoring, whatever has arrived since its fit; trained first if there is none.
+
+    New exports are scored by the model that is in use. Only a fit or a
+    rollback changes it.
+    """
+    path = ModelStore(spark, folder).current() or fit_current(SurveyTables(spark, folder))
+    return OkClassifier.load(spark, f"{path}/model"), path
+
+
 def current_model(spark: SparkSession, folder: str) -> tuple[OkClassifier, str]:
     """The saved model for the tables of ``folder`` as they are now, trained first if there is none."""
     t = SurveyTables(spark, folder)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedsift.sources.export import check_required
+
 _COMMON = {
     "header": True,
     "escape": '"',
@@ -71,6 +73,16 @@ def write_quoted(df: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").text(path)
 
 
+def read_headed(spark: SparkSession, path: str, required=()) -> DataFrame:
+    """Read headed text with the columns its header names, all as text; empty fields are NULL.
+
+    Raises MissingColumnsError if a ``required`` column is not among them.
+    """
+    header = spark.read.options(**_COMMON).option("multiLine", True).csv(path).columns
+    check_required(header, required)
+    return read_delimited(spark, path, header)
+
+
 def read_delimited(spark: SparkSession, path: str, columns, keep_empty: bool = False) -> DataFrame:
     """Read headed text written by the functions above, all columns as text.
 

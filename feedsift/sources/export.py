@@ -53,32 +53,3 @@ def read_survey_export(spark: SparkSession, path: str) -> DataFrame:
     """Open a Parquet export, failing before any row is read if columns are missing."""
     df = spark.read.parquet(path)
     return spread(conform_export(df))
-
-
-def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exports written as CSV with one header row, every column as text.
-
-    The header is read first to check required columns; values keep quotes,
-    commas, newlines and outer spaces.
-    """
-    header = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-        .columns
-    )
-    check_required(header)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    return conform_export(df)

@@ -30,10 +30,12 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 class ModelStore:
-    def __init__(self, spark: SparkSession, folder: str):
+    """The saved models of one ``purpose`` for the tables of ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, purpose: str = "ok"):
         digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
         self.spark = spark
-        self.root = f"{checkpoint_root(spark)}/models/{digest}"
+        self.root = f"{checkpoint_root(spark)}/models/{digest}/{purpose}"
         self.choices = Commits(spark, f"{self.root}/current", CHOICE_SCHEMA)
 
     def new_path(self) -> str:

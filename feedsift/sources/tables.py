@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.sources.export import read_survey_csv, read_survey_export
+from feedsift.sources.downloads import read_downloads
+from feedsift.sources.export import read_survey_export
 
 
 class SurveyTables:
@@ -35,7 +36,7 @@ class SurveyTables:
 
     @cached_property
     def survey_export(self) -> DataFrame:
-        read = read_survey_csv if self.csv_export else read_survey_export
+        read = read_downloads if self.csv_export else read_survey_export
         return read(self.spark, self.export_path)
 
     @cached_property
@@ -54,6 +55,10 @@ class SurveyTables:
     def manual_codes(self) -> DataFrame:
         return self.read("manual_codes")
 
+    @cached_property
+    def double_codes(self) -> DataFrame:
+        return self.read("double_codes")
+
     @cached_property
     def legacy_codes(self) -> DataFrame:
         return self.read("legacy_codes")

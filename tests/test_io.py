@@ -5,7 +5,8 @@ import glob
 import pytest
 
 from feedsift.sources.delimited import read_delimited, write_delimited, write_quoted
-from feedsift.sources.export import MissingColumnsError, read_survey_csv
+from feedsift.sources.downloads import read_downloads
+from feedsift.sources.export import MissingColumnsError
 from feedsift.sources.store import load_table, store_table
 
 # Made-up answers for the test, with the characters exports mangle most often.
@@ -71,7 +72,7 @@ def test_csv_export_reading(spark, scratch):
     line = '12.0,7,05/03/2026 14:02:51,,Completed,https://a.example/x,Other,Mobile," a, ""b""\nc ",,,none,extra\n'
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(header + line)
-    df = read_survey_csv(spark, path)
+    df = read_downloads(spark, path)
     row = df.collect()[0]
     assert row["UserID"] == "12.0" and row["file_id"] == 7
     assert row["comment_why_you_came"] == ' a, "b"\nc '
@@ -83,4 +84,4 @@ def test_missing_required_column_fails_before_rows(spark, scratch):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("UserID,file_id,Started\n1,2,x\n")
     with pytest.raises(MissingColumnsError, match="Ended"):
-        read_survey_csv(spark, path)
+        read_downloads(spark, path)
