@@ -41,8 +41,11 @@ class CodeSuggester:
         self.model = model
 
     @classmethod
-    def fit(cls, coded: DataFrame) -> "CodeSuggester":
-        """Learn from cleaned rows with ``code1``; only classes found there are ever suggested."""
+    def fit(cls, coded: DataFrame, path: str) -> "CodeSuggester":
+        """Learn from cleaned rows with ``code1`` and save the model to ``path``, from where it is loaded.
+
+        Only classes found in these rows are ever suggested.
+        """
         rows = coded.select(F.col("code1"), response_tokens().alias("tokens"))
         if rows.isEmpty():
             raise ValueError("no coded responses with comments to learn from")
@@ -53,16 +56,14 @@ class CodeSuggester:
                                maxIter=ITERATIONS, regParam=PENALTY, standardization=False),
             IndexToString(inputCol="suggested", outputCol="suggested_code", labels=classes.labels),
         ]
-        return cls(Pipeline(stages=stages).fit(classes.transform(rows)))
+        Pipeline(stages=stages).fit(classes.transform(rows)).write().overwrite().save(path)
+        return cls.load(path)
 
     def suggest(self, responses: DataFrame) -> DataFrame:
         """``responses`` (cleaned rows) with ``suggested_code``, which is never NULL."""
         found = self.model.transform(responses.withColumn("tokens", response_tokens()))
         return found.select(*[c for c in responses.columns if c != "suggested_code"], "suggested_code")
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
-
     @classmethod
     def load(cls, path: str) -> "CodeSuggester":
         return cls(PipelineModel.load(path))

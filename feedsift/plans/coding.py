@@ -25,8 +25,7 @@ def fit_suggester(t: SurveyTables, path: str) -> None:
     """
     rows = triage.commented_responses(labelled_rows(t)).persist()
     try:
-        model = CodeSuggester.fit(rows.where(~F.col("is_test")))
-        model.save(f"{path}/model")
+        model = CodeSuggester.fit(rows.where(~F.col("is_test")), f"{path}/model")
         held = model.suggest(rows.where(F.col("is_test"))).select("respondent_id", "code1", "suggested_code")
         store_table(held, f"{path}/holdout")
     finally:

@@ -38,6 +38,18 @@ def test_new_codes_give_a_new_model_and_the_old_one_stays(spark, survey, monkeyp
     assert training.current_model(spark, survey)[1] != second
 
 
+def test_scoring_keeps_the_model_in_use(spark, survey, monkeypatch):
+    monkeypatch.setattr(training, "ROUNDS", 5)
+    first, second = (training.fit_current(SurveyTables(spark, survey)) for _ in range(2))
+    lines = spark.read.parquet(f"{survey}/survey_export.parquet").toPandas()
+    lines.head(500).to_parquet(f"{survey}/survey_export.parquet")
+    assert training.saved_model(spark, survey)[1] == second
+    assert training.roll_back_model(spark, survey) == first
+    lines.head(600).to_parquet(f"{survey}/survey_export.parquet")
+    assert classify.predict_with_model(spark, survey).count() > 0
+    assert training.saved_model(spark, survey)[1] == ModelStore(spark, survey).current() == first
+
+
 def test_classified_rows_follow_the_rules_and_the_model(spark, survey, scratch, monkeypatch):
     monkeypatch.setattr(training, "ROUNDS", 10)
     model, _ = training.current_model(spark, survey)
