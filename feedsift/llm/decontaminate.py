@@ -13,6 +13,7 @@ of the array, which keeps it small and changes no result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -25,6 +26,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.llm.columns import bring_back, set_aside
 from feedsift.sources.workspace import Stages
 
 WINDOW_WORDS = 10
@@ -221,7 +223,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
     stages = Stages(docs.sparkSession, "benchmark")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
     path = f"{stages.folder}/items"
-    items.where("text is not null").write.option("maxRecordsPerFile", ITEMS_PER_BLOCK).parquet(path)
+    written = items.where("text is not null")
+    # Every task reads all blocks, so they are full however many partitions the benchmark has.
+    written.repartition(max(1, math.ceil(written.count() / ITEMS_PER_BLOCK))).write.parquet(path)
     uris = sorted(docs.sparkSession.read.schema(items.schema).parquet(path).inputFiles())
     added = [name for name, _ in _FOUND_ARROW]
     kept = docs.select(*[c for c in keep or docs.columns if c not in added], F.col(text).cast("binary").alias("_scan"))
@@ -253,4 +257,4 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     count only where they make up more than half of a document.
     """
     leaked = (F.col("longest") >= TELLING_WORDS) | (F.col("n_hit") * 2 > F.col("n_words"))
-    return find_overlaps(docs, benchmark).where(~leaked).select(*docs.columns)
+    return bring_back(find_overlaps(set_aside(docs, "text"), benchmark).where(~leaked), docs.columns)

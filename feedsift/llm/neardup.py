@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsift.llm.columns import bring_back, set_aside
 from feedsift.llm.shingles import mix, shingle_set
 from feedsift.operators.components import connected_components
 from feedsift.operators.salting import salted_lookup
@@ -242,6 +243,6 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every group of CORPUS_PERCENT similarity, with the columns of ``docs``."""
-    dropped = group_near_duplicates(docs, CORPUS_PERCENT).where("not kept").select("doc_id")
+    dropped = group_near_duplicates(docs.select("doc_id", "text"), CORPUS_PERCENT).where("not kept").select("doc_id")
     dropped = Stages(docs.sparkSession, "neardup").store(dropped, "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return bring_back(set_aside(docs, "doc_id").join(dropped, "doc_id", "left_anti"), docs.columns)

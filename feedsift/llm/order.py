@@ -34,7 +34,7 @@ def written_start(df: DataFrame, group: str, name: str) -> DataFrame:
     starts = sums.withColumn("_ws_start", F.coalesce(F.sum("_ws_sum").over(earlier), F.lit(0))).drop("_ws_sum")
     inside = F.row_number().over(Window.partitionBy("_ws_group", "_ws_block").orderBy("_ws_row")) - 1
     placed = keyed.withColumn("_ws_inside", inside).join(starts, ["_ws_group", "_ws_block"])
-    return placed.select(*[c for c in df.columns if c != name], (F.col("_ws_start") + F.col("_ws_inside")).alias(name))
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns if c != name], (F.col("_ws_start") + F.col("_ws_inside")).alias(name))
 
 
 def running_start(df: DataFrame, group: str, order: list[str], value: str | None, name: str,

@@ -83,25 +83,33 @@ def grow_templates(shapes: DataFrame, stages: Stages) -> DataFrame:
 
     ``shapes`` has one row per (host, parts). ``nodes`` lists the templates
     of the first 0, 1, 2 ... segments, after rare children of crowded nodes
-    became ``*``.
+    became ``*``. Where all that follows a template belongs to one shape,
+    the rest of it stands as one segment, joined by ``|``: there is nothing
+    to tell apart, and a very deep path takes no longer than others.
     """
     grown = shapes.withColumns({"shape": _shape(F.col("host"), F.col("parts")), "at": F.lit(""),
                                 "nodes": F.array(F.lit(""))})
-    for depth in range(shapes.agg(F.max(F.size("parts"))).first()[0] or 0):
-        if depth:  # else the plan would double with every segment
-            grown = stages.store(grown, f"grown{depth}")
-            stages.discard(f"grown{depth - 1}")
+    depth = 0
+    while not grown.where(F.size("parts") > depth).isEmpty():
         here = F.get("parts", F.lit(depth))
-        children = grown.where(here.isNotNull()).groupBy("host", "at", here.alias("seg")).agg(F.sum("pages").alias("n"))
+        children = grown.where(here.isNotNull()).groupBy("host", "at", here.alias("seg")).agg(
+            F.sum("pages").alias("n"), F.count(F.lit(1)).alias("shapes"))
+        alone = children.groupBy("at").agg(F.sum("shapes").alias("shapes"), F.min("host").alias("host"), F.min("seg").alias("seg"))
+        alone = alone.where("shapes = 1").select("host", "at", "seg", F.lit(False).alias("rare"))
         crowded = children.groupBy("host", "at").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("total"))
         rare = (children.join(crowded, ["host", "at"])
                 .where((F.col("kinds") > MANY_CHILDREN) & (F.col("n") < RARE_SHARE * F.col("total")))
                 .select("host", "at", "seg", F.lit(True).alias("rare")))
-        step = F.concat("at", F.lit("/"), F.when(F.col("rare"), "*").otherwise(F.col("seg")))
-        grown = (grown.withColumn("seg", here).join(rare, ["host", "at", "seg"], "left")
+        rest = F.array_join(F.slice("parts", depth + 1, F.size("parts")), "|")
+        step = F.concat("at", F.lit("/"), F.when(F.col("rare"), "*").when(~F.col("rare"), rest).otherwise(F.col("seg")))
+        ended = F.when(F.col("rare") | F.col("rare").isNull(), F.col("parts")).otherwise(F.slice("parts", 1, depth + 1))
+        grown = (grown.withColumn("seg", here).join(rare.union(alone), ["host", "at", "seg"], "left")
                  .withColumn("at", F.when(F.col("seg").isNull(), F.col("at")).otherwise(step))
                  .withColumn("nodes", F.when(F.col("seg").isNull(), F.col("nodes")).otherwise(F.array_append("nodes", F.col("at"))))
-                 .drop("seg", "rare"))
+                 .withColumn("parts", ended).drop("seg", "rare"))
+        depth += 1
+        grown = stages.store(grown, f"grown{depth}")  # else the plan would double with every segment
+        stages.discard(f"grown{depth - 1}")
     return grown.select("shape", "host", "nodes", "pages", "labelled", "blocked")
 
 

@@ -224,6 +224,21 @@ def test_deep_paths_are_told_apart(spark):
     assert found and all(r["verdict"] == ("block" if "/bad/" in r["path"] else "allow") for r in found)
 
 
+def test_very_deep_paths_take_no_longer(spark):
+    rows = [(i, f"http://a{i % 3}.org/x/{'es' if i % 2 else 'en'}/{i}") for i in range(60)] + [(99, "http://trap.net/" + "deep/er/" * 1000)]
+    found = {r["page_id"]: r for r in urls.filter_urls(spark.createDataFrame(rows, "page_id bigint, url string")).collect()}
+    assert len(found) == 61 and found[99]["verdict"] == "allow" and found[99]["path"].count("/") == 2001
+
+
+def test_benchmark_blocks_are_full(spark, docs, texts, monkeypatch):
+    read = []
+    load = type(docs).inputFiles
+    monkeypatch.setattr(type(docs), "inputFiles", lambda df: read.append(load(df)) or read[-1])
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(texts[:9])], "item_id bigint, text string")
+    one, many = (decontaminate.contamination(docs, items.repartition(n)).orderBy("doc_id").collect() for n in (1, 40))
+    assert one == many and [len(files) for files in read] == [1, 1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, lang string")
     for job in (repeats.remove_repeats, neardup.group_near_duplicates, pii.find_personal_data, language.predict_languages,
