@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.llm import decontaminate, language, mixing, neardup, sharding
+from feedsift.llm.columns import bring_back, set_aside
 from feedsift.sources.workspace import Stages
 
 
@@ -19,9 +20,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     A label that is there already stays only where the text hardly tells two languages apart.
     """
-    known = language.identify(docs, language.reference_samples(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    texts = set_aside(docs, "doc_id", "text", "lang")
+    known = language.identify(texts, language.reference_samples(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     given = F.when(F.col("score") < language.NEARLY_TIED, F.col("lang"))
-    return known.withColumn("lang", F.coalesce(given, "lang_pred")).select(*docs.columns)
+    return bring_back(known.withColumn("lang", F.coalesce(given, "lang_pred")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by the target weights of their sources, repeats included, in training order."""
-    return mixing.arrange(mixing.plan_mix(docs)).select(*docs.columns)
+    planned = mixing.plan_mix(set_aside(docs, "doc_id", "text", "source"))
+    return bring_back(mixing.arrange(planned), docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
