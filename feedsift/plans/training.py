@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.operators import codes, features, latest, metrics
+from feedsift.operators import codes, features, latest, metrics, triage
 from feedsift.operators.boosting import BoostedStumps, quantile_edges
 from feedsift.operators.classifier import OkClassifier
 from feedsift.plans.cleaning import cleaned_table
@@ -64,6 +64,23 @@ def fit_and_save(rows: DataFrame, path: str) -> OkClassifier:
     return model
 
 
+def train_from_table(cleaned: DataFrame, path: str) -> DataFrame:
+    """Fit on a saved cleaned table whose ``code1`` holds the hand codes; returns the hold-out predictions.
+
+    Every coded row counts, repeated ones too; all rows of a respondent fall
+    on one side of the split. The model is saved to ``path``/model, with its
+    evaluation and the number of rows per class beside it.
+    """
+    coded = cleaned.where(F.col("code1").isNotNull()).withColumn("label", (F.col("code1") == "ok").cast("int"))
+    rows = features.train_test_split(coded, TEST_SIZE, SEED).persist()
+    try:
+        store_table(triage.value_counts(rows, "code1"), f"{path}/classes")
+        fit_and_save(rows, path)
+    finally:
+        rows.unpersist()
+    return load_table(cleaned.sparkSession, f"{path}/holdout")
+
+
 def fit_current(t: SurveyTables) -> str:
     """Fit a model on the tables as they are and make it the current one; returns its folder."""
     store, inputs = ModelStore(t.spark, t.folder), model_inputs(t)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.values import comment_free
 from feedsift.operators.classifier import OkClassifier
-from feedsift.plans import downloads
-from feedsift.schema import COMMENT_COLUMNS, RAW_COLUMNS
+from feedsift.operators.features import train_test_split
+from feedsift.plans import downloads, training
+from feedsift.schema import CLEANED_COLUMNS, COMMENT_COLUMNS, RAW_COLUMNS
 from feedsift.sources.delimited import read_headed
 from feedsift.sources.export import MissingColumnsError
 
@@ -54,6 +55,23 @@ def test_cleaning_keeps_codes_and_rejects_whole_files(spark, folder, tables, scr
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/rejected").collect()] == [(9, 2)]
 
 
+def test_training_needs_the_cleaned_table_only(spark, scratch, monkeypatch):
+    # Made-up comments: long ones are ok.
+    monkeypatch.setattr(training, "ROUNDS", 5)
+    codes = ["ok", "other", None, "OK"]
+    rows = [(i // 2, 1, "word " * (9 if i // 2 % 4 == 0 else 1), codes[i // 2 % 4]) for i in range(400)]
+    table = spark.createDataFrame(rows, "respondent_id long, file_id long, comment_why_you_came string, code1 string")
+    others = [c for c in CLEANED_COLUMNS if c not in table.columns]
+    table = table.withColumns({c: F.lit("none" if "comment" in c else None).cast("timestamp_ntz" if "_date" in c else "string") for c in others})
+    held = training.train_from_table(table, f"{scratch}/model")
+    split = train_test_split(table, 0.2, 42).where("is_test and code1 is not null")
+    want = sorted((r["respondent_id"], int(r["code1"] == "ok")) for r in split.collect())
+    assert want and sorted((r["respondent_id"], r["label"]) for r in held.collect()) == want
+    assert held.where("label != prediction").isEmpty()
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/model/classes").collect()} == {("ok", 100), ("other", 100), ("OK", 100)}
+    OkClassifier.load(spark, f"{scratch}/model/model")
+
+
 def test_missing_columns_are_named(spark, tables, scratch):
     with open(f"{scratch}/export-1.csv", "w", encoding="utf-8") as out:
         out.write("UserID,Started,Ended,comment_why_you_came\n1,,,\n")
