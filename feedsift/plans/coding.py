@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.values import comment_free
 from feedsift.operators import codes, features, metrics, triage
 from feedsift.operators.classifier import OkClassifier
+from feedsift.operators.consensus import consensus_codes as settle_consensus
 from feedsift.operators.suggest import CodeSuggester
 from feedsift.plans.training import SEED, TEST_SIZE, labelled_rows, latest_responses, model_inputs, saved_model, training_set
 from feedsift.schema import CLEANED_COLUMNS
@@ -89,3 +90,8 @@ def settle_response_codes(spark: SparkSession, folder: str) -> DataFrame:
 def inter_coder_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two coders gave a response the same class, and Cohen's kappa."""
     return codes.inter_coder_agreement(SurveyTables(spark, folder).double_codes)
+
+
+def consensus_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """One class per response coded by several people, trusting each coder as far as their codes prove reliable."""
+    return settle_consensus(SurveyTables(spark, folder).double_codes)
