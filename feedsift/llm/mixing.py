@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.order import running_start
 from feedsift.llm.text import word_count
+from feedsift.sources.workspace import Stages
 
 #: Weights by rank of the source name, repeating, and how each changes from
 #: start to end as a part of it: +0.5 goes from half to one and a half times.
@@ -68,6 +69,11 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     """
     sized = docs.withColumns({"size": word_count(F.col(text)), "_mix_source": F.col(source),
                               "_mix_tie": F.xxhash64(text)})
+    return _plan_sized(sized, key, weights, ramps, max_epochs).drop("_mix_source", "_mix_tie")
+
+
+def _plan_sized(sized: DataFrame, key: str, weights: tuple, ramps: tuple, max_epochs: int) -> DataFrame:
+    """The plan for documents with size, _mix_source and _mix_tie, which tells rows of one key apart."""
     sizes = sized.groupBy(F.col("_mix_source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, ramps, max_epochs).withColumnsRenamed(
         {"source": "_mix_source", "ramp": "_mix_ramp"})
@@ -85,7 +91,7 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     taken = F.aggregate("uses", F.lit(0).cast("bigint"), lambda total, use: total + use["words"])
     planned = queued.withColumn("uses", F.filter(epochs, lambda use: use["words"] > 0)).withColumn("taken", taken)
     added = ["size", "source_size", "target", "taken", "uses"]
-    return planned.select(*[c for c in docs.columns if c not in added], *added)
+    return planned.select(*[c for c in sized.columns if c not in added], *added)
 
 
 def arrange(planned: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -102,9 +108,13 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken, position): each document's part in the mix.
 
     Sorted by the position of its first use, then doc_id; documents that the mix does
-    not take come last, with a NULL position.
+    not take come last, with a NULL position. Texts are read once; the plan
+    works on their stored sizes.
     """
-    planned = plan_mix(docs.select("doc_id", "text", "source"))
+    narrow = docs.select("doc_id", word_count(F.col("text")).alias("size"), F.col("source").alias("_mix_source"),
+                         F.xxhash64("text").alias("_mix_tie"))
+    sized = Stages(docs.sparkSession, "mix").store(narrow, "sizes")
+    planned = _plan_sized(sized, "doc_id", WEIGHTS, RAMPS, MAX_EPOCHS)
     first = F.array_min(F.transform("uses", lambda use: use["position"]))
     return planned.select("doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(
         F.col("position").asc_nulls_last(), "doc_id")

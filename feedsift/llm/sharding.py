@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.llm.order import running_start, written_start
+from feedsift.sources.workspace import Stages
 
 #: A key stops after so many jumps. It takes about ln(shards), so this
 #: is never reached in practice, and keys that stop stay consistent.
@@ -64,10 +65,12 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     ``size`` is the UTF-8 length plus 8, the bytes a document takes in a
     shard file with its length in front; NULL text has length 0. The law
-    ``key`` says that only doc_id and the number of shards decide.
+    ``key`` says that only doc_id and the number of shards decide. Texts are
+    read once, to store their sizes and checksums.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     narrow = docs.select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
                          F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
-    placed = number_slots(assign_shards(narrow, "doc_id", shards), ["doc_id", "text_crc32"])
+    stored = Stages(docs.sparkSession, "shards").store(assign_shards(narrow, "doc_id", shards), "sizes")
+    placed = number_slots(stored, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

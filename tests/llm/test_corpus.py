@@ -180,6 +180,8 @@ def test_mix_meets_its_targets(docs, texts):
         target[r["source"]] = r["target"]
     assert all(abs(taken[s] - target[s]) <= 1 and target[s] <= 3 * sizes[s] for s in sizes)
     assert abs(sum(target.values()) - sum(sizes.values())) < 1e-6
+    report = {r["doc_id"]: r for r in mixing.mix_documents(docs).collect()}
+    assert {k: (r["size"], r["taken"]) for k, r in report.items()} == {r["doc_id"]: (r["size"], r["taken"]) for r in rows}
 
 
 def test_one_more_shard_only_takes_rows(spark):
