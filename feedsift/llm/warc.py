@@ -4,10 +4,11 @@ A bundle groups records into frames that are compressed on their own, and
 ends with a seek table (the Zstandard seekable format: a skippable frame
 with the packed and unpacked size of every frame). A reader opens any
 frame without unpacking those before it. The index maps every record to
-its bundle, its frame and its offset inside the unpacked frame.
+its bundle, its frame and its offset inside the unpacked frame, and
+``fetch_records`` reads chosen records that way.
 
 A page whose payload equals that of another becomes a ``revisit`` record
-that names the page holding the payload.
+that names the page holding the payload, its address and its date.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import base64
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -32,13 +33,14 @@ MIN_SHARED_BYTES = 1000
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_DATE = "1970-01-01T00:00:00Z"  # pages carry no time of their own
 INDEX = "page_id string, record_id string, bundle string, frame int, offset int, length int"
 RECORDS = ("page_id string, record_type string, url string, refers_to string, payload binary, "
            "payload_bytes bigint, payload_digest string")
 
 
 def link_revisits(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """(page_id, url, payload, payload_bytes, digest, refers_to) from (page_id, url, html).
+    """(page_id, url, payload, payload_bytes, digest, refers_to, refers_to_url) from (page_id, url, html).
 
     Of pages with equal payloads of at least ``min_bytes``, all but the one
     with the largest page_id refer to that one. NULL html is an empty payload.
@@ -47,31 +49,39 @@ def link_revisits(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFr
     sized = pages.select("page_id", "url", html.cast("binary").alias("payload")).withColumns(
         {"payload_bytes": F.octet_length("payload").cast("bigint"), "digest": F.sha1("payload")})
     shared = (sized.where(F.col("payload_bytes") >= min_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("_holder"), F.count(F.lit(1)).alias("_n"))
+              .agg(F.max(F.struct("page_id", "url")).alias("_holder"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
     linked = salted_lookup(sized, shared, "digest", F.col("page_id"), "left")
-    return linked.withColumn("refers_to", F.when(F.col("page_id") != F.col("_holder"), F.col("_holder"))).drop("_holder")
+    other = F.col("page_id") != F.col("_holder.page_id")
+    return linked.withColumns({"refers_to": F.when(other, F.col("_holder.page_id")),
+                               "refers_to_url": F.when(other, F.col("_holder.url"))}).drop("_holder")
+
+
+def _uri(url: str) -> str:
+    """``url`` as a header value: blanks and control characters are escaped."""
+    return "".join(c if c > " " else f"%{ord(c):02X}" for c in url)
 
 
 def _record(page_id: str | None, url: str | None, payload: bytes, size: int, digest: str,
-            refers_to: str | None) -> tuple[str, bytes]:
+            refers_to: str | None, refers_to_url: str | None) -> tuple[str, bytes]:
     """(record id, bytes) of one WARC record."""
     record_id = f"<urn:uuid:{uuid.uuid4()}>"
-    address = "".join(c if c > " " else f"%{ord(c):02X}" for c in url) if url is not None else None
     kind = "response" if refers_to is None else "revisit"
     block = _HTTP + payload if refers_to is None else _HTTP
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id}", "WARC-Date: 1970-01-01T00:00:00Z",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id}", f"WARC-Date: {_DATE}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
         f"Payload-Length: {size}",
     ]
     if page_id is not None:
         head.append(f"Page-ID: {page_id}")
-    if address is not None:
-        head.append(f"WARC-Target-URI: {address}")
+    if url is not None:
+        head.append(f"WARC-Target-URI: {_uri(url)}")
+    if refers_to_url is not None:
+        head.append(f"WARC-Refers-To-Target-URI: {_uri(refers_to_url)}")
     if refers_to is not None:
-        head += [f"Refers-To-Page-ID: {refers_to}",
+        head += [f"Refers-To-Page-ID: {refers_to}", f"WARC-Refers-To-Date: {_DATE}",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return record_id, "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -149,11 +159,11 @@ def write_bundles(linked: DataFrame, folder: str) -> DataFrame:
         bundle = None
         for batch in batches:
             rows = []
-            for page_id, url, payload, size, digest, refers_to in batch.itertuples(index=False):
+            for page_id, url, payload, size, digest, refers_to, refers_to_url in batch.itertuples(index=False):
                 if bundle is None:
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     bundle = BundleWriter(files.open_output_stream(f"{root}/{name}", compression=None))
-                record_id, record = _record(page_id, url, payload, size, digest, refers_to)
+                record_id, record = _record(page_id, url, payload, size, digest, refers_to, refers_to_url)
                 rows.append((page_id, record_id, name, *bundle.add(record), len(record)))
                 if bundle.written >= BUNDLE_BYTES:
                     bundle.close()
@@ -163,7 +173,7 @@ def write_bundles(linked: DataFrame, folder: str) -> DataFrame:
             bundle.close()
 
     text = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}  # pandas has no whole number that is missing
-    columns = ["page_id", "url", "payload", "payload_bytes", "digest", "refers_to"]
+    columns = ["page_id", "url", "payload", "payload_bytes", "digest", "refers_to", "refers_to_url"]
     written = linked.withColumns(text).select(*columns).mapInPandas(write, INDEX)
     return written.withColumn("page_id", F.col("page_id").cast("bigint"))
 
@@ -177,19 +187,47 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
             for name in batch["bundle"]:
                 with files.open_input_file(f"{root}/{name}") as source:
                     for start, packed in seek_table(source):
-                        yield _records(read_frame(source, start, packed))
+                        yield _records(_split(read_frame(source, start, packed)))
 
     names = index.select("bundle").distinct()
     records = names.repartition(max(1, names.count())).mapInPandas(read, RECORDS)
     return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
 
 
-def _records(frame: bytes) -> pd.DataFrame:
-    columns: dict[str, list] = {name: [] for name in (
-        "page_id", "record_type", "url", "refers_to", "payload", "payload_bytes", "payload_digest")}
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """The records (see RECORDS) that the rows of ``index`` name; of the bundles only their frames are read.
+
+    ``index`` is any selection of rows of the index, such as those of some
+    pages. A row given twice returns its record twice.
+    """
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, root = pafs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for name, rows in batch.groupby("bundle", sort=False):
+                with files.open_input_file(f"{root}/{name}") as source:
+                    frames = seek_table(source)
+                    for frame, places in rows.groupby("frame", sort=False)["offset"]:
+                        unpacked = read_frame(source, *frames[frame])
+                        yield _records(parse_record(unpacked, at)[:2] for at in places)
+
+    places = index.select("bundle", "frame", "offset").repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
+    records = places.mapInPandas(fetch, RECORDS)
+    return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
+
+
+def _split(frame: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of every record of a frame."""
     at = 0
     while at < len(frame):
         fields, block, at = parse_record(frame, at)
+        yield fields, block
+
+
+def _records(parsed: Iterable[tuple[dict[str, str], bytes]]) -> pd.DataFrame:
+    columns: dict[str, list] = {name: [] for name in (
+        "page_id", "record_type", "url", "refers_to", "payload", "payload_bytes", "payload_digest")}
+    for fields, block in parsed:
         revisit = fields["WARC-Type"] == "revisit"
         for name, value in (
             ("page_id", fields.get("Page-ID")),

@@ -132,6 +132,26 @@ def test_archive_round_trip(spark):
         assert (rows[page_id]["payload_bytes"], rows[page_id]["payload_digest"]) == (len(payload), sha1(payload).hexdigest())
 
 
+def test_archived_records_are_fetched_by_their_place(spark, scratch):
+    rng = random.Random(8)
+    pages = [(i, f"http://a.example/{i} é", rng.randbytes(300_000).hex()) for i in range(5)]  # two frames or more
+    pages += [(7, "http://b.example/copy", pages[4][2]), (8, None, None), (None, "u", "x\r\n\r\ny")]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    warc.write_bundles(warc.link_revisits(table), f"{scratch}/bundles").write.parquet(f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert index.select("bundle", "frame").distinct().count() > 2
+    found = warc.fetch_records(index.where("page_id in (1, 4, 8) or page_id is null"), f"{scratch}/bundles").collect()
+    want = {i: (html or "").encode() for i, _, html in pages if i in (1, 8, None)} | {4: None}
+    assert len(found) == 4 and {r["page_id"]: r["payload"] and bytes(r["payload"]) for r in found} == {
+        k: v and bytes(v) for k, v in want.items()}
+
+    place = index.where("page_id = 4").first()
+    with open(f"{scratch}/bundles/{place['bundle']}", "rb") as file:
+        raw = warc.zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read()
+    revisit = raw[raw.index(place["record_id"].encode()):]
+    assert b"WARC-Refers-To-Target-URI: http://b.example/copy\r\n" in revisit.split(b"\r\n\r\n")[0] + b"\r\n"
+
+
 def test_fingerprints_add_up():
     of = lambda text: fingerprint.encode(*fingerprint.paragraph_sum(text))
     assert of("first line\nsecond line") == of("second line\nfirst line") != of("first line")
