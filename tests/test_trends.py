@@ -1,11 +1,15 @@
 """Words, weeks and waiting files on hand-worked rows; all answers are made up."""
 
 import datetime as dt
+import random
 from collections import Counter
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from feedsift.operators import neardup, reports, trends
 from feedsift.schema import COMMENT_COLUMNS
+from feedsift.sources.workspace import Stages
 
 
 def test_distinctive_words_match_exact_fractions(spark):
@@ -64,3 +68,28 @@ def test_respondents_waiting_for_files(spark):
     lines = [("1", 1), ("1.0", 2), ("1", 2), ("2", 2), ("3", 2), ("3", 3), ("Respondent ID", 2), ("9", 77)]
     rows = reports.files_to_download_again(spark.createDataFrame(lines, "UserID string, file_id long"), files).collect()
     assert sorted((r["file_id"], r["lines"], r["missing_respondents"], r["outdated_respondents"]) for r in rows) == [(2, 4, 1, 1), (4, 0, 0, 0)]
+
+
+def test_near_copies_match_all_pairs(spark, scratch):
+    rng = random.Random(9)
+    word = lambda: f"w{rng.randrange(60)}"
+    template = [f"t{i}" for i in range(40)]
+    answers = [template[:k] + [f"name{i}"] + template[k:] for i in range(30) for k in [rng.choice([3, 20, 38])]]
+    answers += [[word() for _ in range(rng.choice([4, 5, 12, 30]))] for _ in range(30)]
+    answers += [a[:-1] + [word()] for a in answers[30:50]] + [template[4:], template[9:], template[14:], answers[0]]
+    sets = [{tuple(a[i:i + 3]) for i in range(len(a) - 2)} if len(a) >= 5 else set() for a in answers]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if one and len(one & other) >= 0.8 * len(one | other):
+                    group[a] = group[b] = min(group[a], group[b])
+    want = {(i, g, group.count(g)) for i, g in enumerate(group) if group.count(g) > 1}
+    table = spark.createDataFrame([(i, " ".join(a)) for i, a in enumerate(answers)], "respondent_id long, comment_why_you_came string")
+    assert set(map(tuple, neardup.near_duplicate_groups(table).collect())) == want and len({g for _, g, _ in want}) > 3
+
+    # All variants of the template are near the hub, so no other pair of them is compared.
+    stages = Stages(spark, "test")
+    variants = spark.range(30).select("id", F.concat(F.lit(" ".join(template) + " n"), "id").alias("answer"))
+    nodes = neardup._nodes(neardup.shingle_sets(variants, "answer", "id"), "id")
+    assert neardup.linking_pairs(nodes, 0.8, stages).count() == 29
