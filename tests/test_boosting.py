@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from feedsift.operators.boosting import BoostedStumps, BoostedStumpsModel, TrainingDataError
+from feedsift.operators.boosting import BoostedStumps, BoostedStumpsModel, TrainingDataError, _block_count, _block_packer
 from feedsift.operators.metrics import classification_report, confusion_matrix
 
 
@@ -118,3 +118,16 @@ def test_confusion_matrix_and_report(spark):
     assert rep["1"]["f1"] == pytest.approx(0.857143, abs=1e-6)
     assert (rep["0"]["precision"], rep["0"]["recall"], rep["0"]["f1"]) == (0.0, 0.0, 0.0)
     assert rep["weighted avg"]["support"] == 4
+
+
+def test_large_training_sets_use_all_cores():
+    assert _block_count(300, 12) == 1
+    assert _block_count(600_000, 12) == 12
+    assert _block_count(30_000_000, 12) == 30
+
+
+def test_blocks_hold_a_byte_per_bin():
+    rows = [{"bins": [3, 31], "y": 1, "n": 2.0}, {"bins": [0, 7], "y": -1, "n": 1.0}]
+    bins, n, negatives = next(_block_packer()(iter(rows)))
+    assert bins.dtype == np.uint8 and bins.tolist() == [[0, 3], [7, 31]]
+    assert n.tolist() == [1.0, 2.0] and negatives == 1
