@@ -1,8 +1,14 @@
-"""Alerts on personal data in comments. All texts and contact data are made up for the test."""
+"""Alerts on personal data and running counts of the streaming jobs. All texts and contact data are made up for the test."""
+
+import os
 
 from pyspark.sql import functions as F
 
 from feedsift.operators import privacy
+from feedsift.plans.cleaning import triage_by_section
+from feedsift.sources.tables import SurveyTables
+from feedsift.streaming import jobs
+from tests.helpers import norm_rows
 
 
 def alerts(spark, rows):
@@ -23,3 +29,12 @@ def test_each_text_is_redacted_once_for_all_markers(spark):
     once = passes(privacy.scrub_pii(spark.createDataFrame([("x", "y")], "a string, b string"), ("a", "b")))
     # Once in the filter and once for the rows that stay.
     assert 0 < passes(alerts(spark, [("x", "y")])) <= 2 * once
+
+
+def test_running_counts_keep_no_state_store(spark, data_root, scratch):
+    t = SurveyTables(spark, os.path.join(data_root, "sf0.001"))
+    lines = spark.readStream.schema(spark.read.parquet(t.export_path).schema).parquet(f"{t.folder}/survey_export.parque[t]")
+    jobs.triage_count_stream(lines, t, f"{scratch}/out", f"{scratch}/checkpoint")
+    counts = spark.read.parquet(f"{scratch}/out/counts").select("section", "target", "n")
+    assert norm_rows(map(tuple, counts.collect())) == norm_rows(map(tuple, triage_by_section(spark, t.folder).collect()))
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
