@@ -5,10 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from feedsift.operators import privacy
-from feedsift.plans.cleaning import triage_by_section
 from feedsift.sources.tables import SurveyTables
 from feedsift.streaming import jobs
-from tests.helpers import norm_rows
+from feedsift.streaming.source import export_line_stream
+from tests.helpers import write_survey
 
 
 def alerts(spark, rows):
@@ -31,10 +31,14 @@ def test_each_text_is_redacted_once_for_all_markers(spark):
     assert 0 < passes(alerts(spark, [("x", "y")])) <= 2 * once
 
 
-def test_running_counts_keep_no_state_store(spark, data_root, scratch):
-    t = SurveyTables(spark, os.path.join(data_root, "sf0.001"))
-    lines = spark.readStream.schema(spark.read.parquet(t.export_path).schema).parquet(f"{t.folder}/survey_export.parque[t]")
-    jobs.triage_count_stream(lines, t, f"{scratch}/out", f"{scratch}/checkpoint")
+def test_running_counts_keep_no_state_store(spark, scratch):
+    lines = [{"UserID": str(n), "file_id": n % 2, "Link": link, "comment_why_you_came": text}
+             for n, (link, text) in enumerate([("https://x.example/a", None), ("https://x.example/old", ""), ("https://x.example/a", "to pay"), ("/b", None)])]
+    write_survey(spark, scratch, lines, [0, 1])
+    t = SurveyTables(spark, scratch)
+    for number in (0, 1):
+        t.survey_export.where(F.col("file_id") == number).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        jobs.triage_count_stream(export_line_stream(spark, f"{scratch}/landing"), t, f"{scratch}/out", f"{scratch}/checkpoint")
     counts = spark.read.parquet(f"{scratch}/out/counts").select("section", "target", "n")
-    assert norm_rows(map(tuple, counts.collect())) == norm_rows(map(tuple, triage_by_section(spark, t.folder).collect()))
+    assert {tuple(r) for r in counts.collect()} == {("help", "none", 2), ("help", "", 1), (None, "none", 1)}
     assert not os.path.exists(f"{scratch}/checkpoint/state")
