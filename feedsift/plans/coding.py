@@ -10,7 +10,7 @@ from feedsift.operators import codes, features, metrics, triage
 from feedsift.operators.classifier import OkClassifier
 from feedsift.operators.consensus import consensus_codes as settle_consensus
 from feedsift.operators.suggest import CodeSuggester
-from feedsift.plans.training import SEED, TEST_SIZE, labelled_rows, latest_responses, model_inputs, saved_model, training_set
+from feedsift.plans.training import SEED, TEST_SIZE, labelled_rows, latest_responses, model_inputs, saved_model, stored, training_set
 from feedsift.schema import CLEANED_COLUMNS
 from feedsift.sources.models import ModelStore
 from feedsift.sources.store import load_table, store_table
@@ -24,13 +24,10 @@ def fit_suggester(t: SurveyTables, path: str) -> None:
     Training and hold-out rows are the coded respondents' current responses
     with comments, split as for the ok-versus-rest classifier.
     """
-    rows = triage.commented_responses(labelled_rows(t)).persist()
-    try:
+    with stored(triage.commented_responses(labelled_rows(t))) as rows:
         model = CodeSuggester.fit(rows.where(~F.col("is_test")), f"{path}/model")
         held = model.suggest(rows.where(F.col("is_test"))).select("respondent_id", "code1", "suggested_code")
         store_table(held, f"{path}/holdout")
-    finally:
-        rows.unpersist()
     store_table(metrics.class_quality(load_table(t.spark, f"{path}/holdout"), "code1", "suggested_code"), f"{path}/report")
 
 

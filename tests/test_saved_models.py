@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.values import comment_free
 from feedsift.plans import classify, cleaning, training
+from feedsift.sources.fs import path_exists
 from feedsift.sources.models import ModelStore
 from feedsift.sources.tables import SurveyTables
 
@@ -69,3 +70,11 @@ def test_classifier_beats_the_majority_class(spark, data_root):
     held = training.train_ok_classifier(spark, os.path.join(data_root, "sf0.01"))
     right, positive = held.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")), F.avg("label")).first()
     assert right > max(positive, 1 - positive)
+
+
+def test_rows_of_a_fit_are_read_in_as_many_partitions_as_their_size_needs(spark):
+    with training.stored(spark.range(100).repartition(60)) as rows:
+        assert rows.rdd.getNumPartitions() < 60
+        assert sorted(r[0] for r in rows.collect()) == list(range(100))
+        folder = rows.inputFiles()[0].rsplit("/", 1)[0]
+    assert not path_exists(spark, folder)
