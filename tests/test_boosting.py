@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedsift.operators.boosting import BoostedStumps, BoostedStumpsModel, TrainingDataError, _block_count, _block_packer
 from feedsift.operators.metrics import classification_report, confusion_matrix
@@ -131,3 +132,13 @@ def test_blocks_hold_a_byte_per_bin():
     bins, n, negatives = next(_block_packer()(iter(rows)))
     assert bins.dtype == np.uint8 and bins.tolist() == [[0, 3], [7, 31]]
     assert n.tolist() == [1.0, 2.0] and negatives == 1
+
+
+def test_scoring_computes_a_feature_once_not_per_threshold(spark):
+    model = BoostedStumpsModel([(1, "x", 1.0, -0.5, 0.25), (2, "x", 3.0, -0.5, 0.75)], ["x"])
+    texts = spark.createDataFrame([("b",), ("ab",), ("aaab",), ("aaaa",)], "text string")
+    letters = F.length("text") - F.length(F.regexp_replace("text", "a", ""))
+    scored = model.transform(texts.select("text", letters.cast("double").alias("x"))).select("text", "score")
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("lambdafunction")
+    assert {r["text"]: r["score"] for r in scored.collect()} == {"b": -1.0, "ab": -1.0, "aaab": -0.25, "aaaa": 1.0}
