@@ -93,3 +93,13 @@ def test_near_copies_match_all_pairs(spark, scratch):
     variants = spark.range(30).select("id", F.concat(F.lit(" ".join(template) + " n"), "id").alias("answer"))
     nodes = neardup._nodes(neardup.shingle_sets(variants, "answer", "id"), "id")
     assert neardup.linking_pairs(nodes, 0.8, stages).count() == 29
+
+
+def test_answers_are_compared_without_writing_out_their_word_runs(spark):
+    answers = spark.createDataFrame([
+        (1, "Round and round and round it goes"), (2, "round and round and  round and round it goes"),
+        (3, "round it goes and round and round"), (4, "round and round and round it went")], "id long, answer string")
+    sets = neardup.shingle_sets(answers, "answer", "id")
+    assert all(len(r["words"]) <= len(r["answer"]) for r in sets.join(answers, "id").collect())
+    # The first two differ, but every three words in a row of one are in the other.
+    assert set(map(tuple, neardup.near_duplicate_groups(answers, "answer", "id").collect())) == {(1, 1, 2), (2, 1, 2)}
